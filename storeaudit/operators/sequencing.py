@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sequence_rows(df: DataFrame, by: list[str], order: str, seq_col: str = "seq") -> DataFrame:
+def sequence_rows(df: DataFrame, by: list[str], order: str | list[str], seq_col: str = "seq") -> DataFrame:
     """Add ``seq_col``: 1..n per group of ``by`` in ascending (binary) order of ``order``.
 
-    Equal ``order`` values within a group get distinct numbers in arbitrary order.
+    ``order`` is one column or a list; NULLs sort first.  Rows equal in every order
+    column get distinct numbers in arbitrary order.  With ``by=[]`` the whole input
+    is one group, still numbered by many tasks.
     """
-    keys = [*by, order]
+    keys = [*by, *([order] if isinstance(order, str) else order)]
     ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
