@@ -113,4 +113,4 @@ def snapshot_date(name: str | Column) -> Column:
     digits = F.concat(F.regexp_extract(n, SNAPSHOT_NAME_PATTERN, 1),
                       F.regexp_extract(n, SNAPSHOT_NAME_PATTERN, 2),
                       F.regexp_extract(n, SNAPSHOT_NAME_PATTERN, 3))
-    return F.when(F.length(digits) == 8, F.try_to_date(digits, F.lit("yyyyMMdd")))
+    return F.when(F.length(digits) == 8, F.try_to_date(digits, "yyyyMMdd"))
