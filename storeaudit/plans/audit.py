@@ -7,15 +7,18 @@ case-sensitively; only ids and versions are compared, never payloads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeaudit.functions import json as J
 from storeaudit.functions import text as X
+from storeaudit.operators import blobs as B
 from storeaudit.operators import reconcile as R
 from storeaudit.operators.records import index_records, master_records
 from storeaudit.plans.common_sql import (FAMILY_EXPR, FINDINGS_CTE, INDEX_RECORDS_CTE, INDEX_VERSION_EXPR,
-                                         MASTER_RECORDS_CTE, OWNER_KEY_EXPR)
+                                         MASTER_RECORDS_CTE, OWNER_KEY_EXPR, findings_cte)
+from storeaudit.plans.counts import scope_tenants
+from storeaudit.session import work_dir
 from storeaudit.sources.tables import Store
 
 
@@ -102,13 +105,17 @@ def report_lines(findings: DataFrame, prefix: str = X.DEFAULT_PREFIX, admin_suff
     """Render findings as ``id,version,index,type,kind`` lines.
 
     Cells live in the admin index, other families in their tenant's index; blob
-    findings (no record kind) print their own finding name as the kind.
+    findings print version 0 with empty index and type, and kind DavEsMiss for a
+    file without node or DavFsMiss for a node without file.
     """
-    index = F.when(F.col("family") == "cell", F.lit(f"{prefix}_{admin_suffix}")) \
-        .otherwise(F.concat(F.lit(f"{prefix}_"), F.col("tenant")))
-    kind = F.coalesce(_finding_kind(), F.col("finding"))
+    record = _finding_kind().isNotNull()
+    index = (F.when(~record, F.lit("")).when(F.col("family") == "cell", F.lit(f"{prefix}_{admin_suffix}"))
+             .otherwise(F.concat(F.lit(f"{prefix}_"), F.col("tenant"))))
+    family = F.when(record, F.col("family")).otherwise(F.lit(""))
+    blob_kind = F.when(F.col("finding") == "orphan_blob", "DavEsMiss").when(F.col("finding") == "missing_blob", "DavFsMiss")
+    kind = F.coalesce(_finding_kind(), blob_kind, F.col("finding"))
     return findings.select(F.concat_ws(",", F.col("id"), F.col("version").cast("string"), index,
-                                       F.col("family"), kind).alias("line"))
+                                       family, kind).alias("line"))
 
 
 def findings_report(spark: SparkSession, root: str) -> DataFrame:
@@ -196,3 +203,169 @@ SELECT id, tenant, owner, coalesce(regexp_extract(owner, '([^#]*)$', 1), 'anon')
   coalesce(regexp_extract(owner, '([^#]*)$', 1), 'anon') = tenant AS matches
 FROM (SELECT id, tenant, CASE WHEN json_valid(hidden_properties) AND json_type(hidden_properties) = 'OBJECT'
       THEN json_extract_string(hidden_properties, '$.Owner') END AS owner FROM cell_rows)"""
+
+
+def audit_into(store: Store, out: str, prefix: str = X.DEFAULT_PREFIX,
+               admin_suffix: str = X.ADMIN_SUFFIX) -> DataFrame:
+    """Full audit of the catalog's tenants, written under ``out``; returns the findings.
+
+    Index names without a database are written to ``unmatched_indices`` and the
+    audit goes on.  Then the three record checks per tenant and family, then the
+    two blob checks, and the findings as Parquet and as report lines.
+    """
+    spark = store.spark
+    catalog = store.store_catalog
+    unmatched_indices_frame(catalog, prefix, admin_suffix).write.mode("overwrite").parquet(f"{out}/unmatched_indices")
+    tenants = scope_tenants(catalog, prefix).select("tenant").distinct()
+    admin = f"{prefix}_{admin_suffix}"
+    master = _master(store).join(tenants, "tenant", "left_semi")
+    idx = (index_records(store.index_docs, prefix, admin_suffix)
+           .filter((F.col("index_name") != admin) | (F.col("doc_type") == "Cell"))
+           .join(tenants, "tenant", "left_semi"))
+    records = R.reconcile(master, idx)
+    live = B.live_files(store.blob_files).join(tenants, "tenant", "left_semi")
+    nodes = (B.index_file_nodes(store.index_docs.filter(F.col("index_name").startswith(f"{prefix}_")), prefix)
+             .join(tenants, "tenant", "left_semi"))
+    orphans = B.orphan_blobs(live, nodes).select("tenant", F.col("name").alias("id"), F.lit("orphan_blob").alias("finding"))
+    missing = B.missing_blobs(live, nodes).select("tenant", "id", F.lit("missing_blob").alias("finding"))
+    blob_findings = orphans.unionByName(missing).select(
+        "tenant", F.lit("dav").alias("family"), "id", F.lit(0).cast("bigint").alias("version"), "finding")
+    findings = records.unionByName(blob_findings)
+    findings.write.mode("overwrite").parquet(f"{out}/findings")
+    written = spark.read.parquet(f"{out}/findings")
+    report_lines(written, prefix, admin_suffix).write.mode("overwrite").text(f"{out}/report")
+    return written
+
+
+def audit_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Full consistency audit of records and blob files for every tenant database."""
+    return audit_into(Store(spark, root), work_dir(spark, "audit_findings"))
+
+
+_SCOPE_CTE = """scope AS (SELECT DISTINCT substr(name, 4) AS tenant FROM store_catalog
+  WHERE store = 'database' AND starts_with(name, 'u0_'))"""
+AUDIT_FINDINGS_SQL = f"""WITH {MASTER_RECORDS_CTE},{INDEX_RECORDS_CTE},{_SCOPE_CTE},
+sm AS (SELECT * FROM master WHERE tenant IN (SELECT tenant FROM scope)),
+si AS (SELECT * FROM idx WHERE (index_name <> 'u0_ad' OR doc_type = 'Cell') AND tenant IN (SELECT tenant FROM scope)),
+{findings_cte('sm', 'si')},
+live AS (SELECT DISTINCT tenant, name FROM blob_files WHERE area = 'dav' AND NOT starts_with(name, '.')
+         AND NOT ends_with(name, '.deleted') AND tenant IN (SELECT tenant FROM scope)),
+nodes AS (SELECT DISTINCT substr(index_name, 4) AS tenant, doc_id AS id FROM index_docs
+          WHERE starts_with(index_name, 'u0_') AND doc_type = 'dav' AND json_valid(body)
+            AND json_extract_string(body, '$.t') = 'dav.file' AND substr(index_name, 4) IN (SELECT tenant FROM scope))
+SELECT tenant, family, id, version, finding FROM findings
+UNION ALL SELECT tenant, 'dav', name, 0, 'orphan_blob' FROM live l
+  WHERE NOT EXISTS (SELECT 1 FROM nodes n WHERE n.tenant = l.tenant AND n.id = l.name)
+UNION ALL SELECT tenant, 'dav', id, 0, 'missing_blob' FROM nodes n
+  WHERE NOT EXISTS (SELECT 1 FROM live l WHERE n.tenant = l.tenant AND n.id = l.name)"""
+
+
+def tenant_health(spark: SparkSession, root: str) -> DataFrame:
+    """One dashboard row per tenant: records, record findings by kind, blob files and bytes."""
+    store = Store(spark, root)
+    master = _master(store)
+    records = master.groupBy("tenant").agg(F.count(F.lit(1)).alias("records"))
+    findings = (R.reconcile(master, _index(store)).groupBy("tenant").pivot(
+        "finding", [R.MISSING_IN_INDEX, R.MISSING_IN_MASTER, R.VERSION_MISMATCH]).count())
+    files = (store.blob_files.filter(F.col("area") == "dav").groupBy("tenant")
+             .agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")))
+    tenants = master.select("tenant").unionByName(store.blob_files.select("tenant")).distinct()
+    out = tenants.join(records, "tenant", "left").join(findings, "tenant", "left").join(files, "tenant", "left")
+    zero = F.lit(0).cast("bigint")
+    cols = ["records", R.MISSING_IN_INDEX, R.MISSING_IN_MASTER, R.VERSION_MISMATCH, "files", "bytes"]
+    return out.select("tenant", *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in cols])
+
+
+TENANT_HEALTH_SQL = f"""WITH {FINDINGS_CTE},
+t AS (SELECT tenant FROM master UNION SELECT tenant FROM blob_files),
+r AS (SELECT tenant, count(*) n FROM master GROUP BY tenant),
+f AS (SELECT tenant, count(*) FILTER (WHERE finding = 'missing_in_index') a,
+        count(*) FILTER (WHERE finding = 'missing_in_master') b, count(*) FILTER (WHERE finding = 'version_mismatch') c
+      FROM findings GROUP BY tenant),
+b AS (SELECT tenant, count(*) n, sum(size) s FROM blob_files WHERE area = 'dav' GROUP BY tenant)
+SELECT t.tenant, coalesce(r.n, 0) AS records, coalesce(f.a, 0) AS missing_in_index, coalesce(f.b, 0) AS missing_in_master,
+  coalesce(f.c, 0) AS version_mismatch, coalesce(b.n, 0) AS files, coalesce(b.s, 0)::BIGINT AS bytes
+FROM t LEFT JOIN r USING (tenant) LEFT JOIN f USING (tenant) LEFT JOIN b USING (tenant)"""
+
+# Cells listed by the worst-cells report.
+WORST_K = 20
+
+
+def worst_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 cells with the most record findings (cells with no key are left out)."""
+    store = Store(spark, root)
+    master = _master(store)
+    idx = _index(store)
+    found = R.reconcile(master, idx)
+    key = ["tenant", "family", "id"]
+    m_side = (found.filter(F.col("finding") != R.MISSING_IN_MASTER)
+              .join(master.select(*key, "cell_key"), key, "inner").select("cell_key"))
+    body_c = J.field(J.parse(F.col("body")), "$.c")
+    cell_of = (idx.select(*key, F.when(F.col("doc_type") == "Cell", F.col("id")).otherwise(body_c).alias("c"))
+               .groupBy(*key).agg(F.min("c").alias("cell_key")))
+    i_side = (found.filter(F.col("finding") == R.MISSING_IN_MASTER)
+              .join(cell_of, key, "inner").select("cell_key"))
+    counts = (m_side.unionByName(i_side).filter(F.col("cell_key").isNotNull())
+              .groupBy("cell_key").agg(F.count(F.lit(1)).alias("findings")))
+    order = [F.col("findings").desc(), F.col("cell_key").asc()]
+    top = counts.orderBy(*order).limit(WORST_K)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "cell_key", "findings")
+
+
+WORST_CELLS_SQL = f"""WITH {FINDINGS_CTE},
+ic AS (SELECT tenant, family, id, min(CASE WHEN doc_type = 'Cell' THEN id
+         WHEN json_valid(body) THEN json_extract_string(body, '$.c') END) AS cell_key FROM idx GROUP BY ALL),
+fc AS (SELECT m.cell_key FROM findings f JOIN master m USING (tenant, family, id) WHERE f.finding <> 'missing_in_master'
+       UNION ALL SELECT ic.cell_key FROM findings f JOIN ic USING (tenant, family, id) WHERE f.finding = 'missing_in_master'),
+c AS (SELECT cell_key, count(*) AS findings FROM fc WHERE cell_key IS NOT NULL GROUP BY cell_key)
+SELECT row_number() OVER (ORDER BY findings DESC, cell_key) AS rank, cell_key, findings FROM c
+ORDER BY rank LIMIT {WORST_K}"""
+
+
+def _pairs(store: Store) -> DataFrame:
+    """Master records with a version matched to index records with a version: lag = index - master."""
+    m = _master(store).filter(F.col("updated").isNotNull()).select("tenant", "family", "id", "updated")
+    i = _index(store).filter(F.col("version").isNotNull()).select("tenant", "family", "id", "version").distinct()
+    return m.join(i, ["tenant", "family", "id"]).withColumn("lag", F.col("version") - F.col("updated"))
+
+
+def index_version_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per tenant and family: matched pairs, mismatched, index ahead, and the largest lag."""
+    return _pairs(Store(spark, root)).groupBy("tenant", "family").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.col("lag") != 0).alias("mismatched"),
+        F.count_if(F.col("lag") > 0).alias("ahead"), F.max(F.abs("lag")).alias("max_abs_lag"))
+
+
+INDEX_VERSION_LAG_SQL = f"""WITH {MASTER_RECORDS_CTE},{INDEX_RECORDS_CTE},
+p AS (SELECT i.version - m.updated AS lag, m.tenant, m.family FROM master m
+      JOIN (SELECT DISTINCT tenant, family, id, version FROM idx WHERE version IS NOT NULL) i USING (tenant, family, id)
+      WHERE m.updated IS NOT NULL)
+SELECT tenant, family, count(*) AS pairs, count(*) FILTER (WHERE lag <> 0) AS mismatched,
+  count(*) FILTER (WHERE lag > 0) AS ahead, max(abs(lag)) AS max_abs_lag FROM p GROUP BY ALL"""
+
+# Relative standard deviation of the distinct-count sketch; keeps the error well under 5%.
+DISTINCT_RSD = 0.01
+# Accuracy of the quantile sketch: rank error at most 1/accuracy of the rows.
+QUANTILE_ACCURACY = 10000
+
+
+def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct record ids per tenant index and family, for sizing rebuilds."""
+    docs = Store(spark, root).index_docs.filter(F.col("index_name").startswith(f"{X.DEFAULT_PREFIX}_"))
+    return (docs.select(X.strip_prefix("index_name").alias("tenant"), X.family_of_type("doc_type").alias("family"),
+                        "doc_id")
+            .groupBy("tenant", "family").agg(F.approx_count_distinct("doc_id", DISTINCT_RSD).alias("distinct_ids")))
+
+
+def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of the index-minus-master version lag per family."""
+    store = Store(spark, root)
+    m = (master_records(store.cell_rows, store.entity_rows, store.link_rows, store.dav_nodes)
+         .filter((F.col("family") != "cell") & F.col("updated").isNotNull()))
+    i = (index_records(store.index_docs).filter((F.col("family") != "cell") & F.col("version").isNotNull()
+                                                & (F.col("index_name") != f"{X.DEFAULT_PREFIX}_{X.ADMIN_SUFFIX}"))
+         .select("tenant", "family", "id", "version").distinct())
+    lag = m.join(i, ["tenant", "family", "id"]).select("family", (F.col("version") - F.col("updated")).alias("lag"))
+    q = F.percentile_approx("lag", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    return lag.groupBy("family").agg(q.alias("_q")).select(
+        "family", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])

@@ -36,18 +36,24 @@ idx AS (
   FROM idx_raw
 )"""
 
-# The three record findings of the audit.
-FINDINGS_CTE = f"""{MASTER_RECORDS_CTE},{INDEX_RECORDS_CTE},
-iv AS (SELECT DISTINCT tenant, family, id, coalesce(version, -2147483648) AS version FROM idx),
+
+def findings_cte(master: str = "master", idx: str = "idx") -> str:
+    """The three record findings of the audit over record lists named ``master`` and ``idx``."""
+    return f"""
+iv AS (SELECT DISTINCT tenant, family, id, coalesce(version, -2147483648) AS version FROM {idx}),
 findings AS (
   SELECT tenant, family, id, coalesce(updated, 0) AS version, 'missing_in_index' AS finding
-  FROM master m WHERE NOT EXISTS (SELECT 1 FROM iv WHERE iv.tenant = m.tenant AND iv.family = m.family AND iv.id = m.id)
+  FROM {master} m WHERE NOT EXISTS (SELECT 1 FROM iv WHERE iv.tenant = m.tenant AND iv.family = m.family AND iv.id = m.id)
   UNION ALL
   SELECT tenant, family, id, max(version), 'missing_in_master' FROM iv
-  WHERE NOT EXISTS (SELECT 1 FROM master m WHERE iv.tenant = m.tenant AND iv.family = m.family AND iv.id = m.id)
+  WHERE NOT EXISTS (SELECT 1 FROM {master} m WHERE iv.tenant = m.tenant AND iv.family = m.family AND iv.id = m.id)
   GROUP BY tenant, family, id
   UNION ALL
   SELECT m.tenant, m.family, m.id, iv.version, 'version_mismatch'
-  FROM master m JOIN iv ON iv.tenant = m.tenant AND iv.family = m.family AND iv.id = m.id
+  FROM {master} m JOIN iv ON iv.tenant = m.tenant AND iv.family = m.family AND iv.id = m.id
   WHERE m.updated IS NOT NULL AND m.updated <> iv.version
 )"""
+
+
+# The three record findings of the audit over all records.
+FINDINGS_CTE = f"""{MASTER_RECORDS_CTE},{INDEX_RECORDS_CTE},{findings_cte()}"""
