@@ -13,6 +13,9 @@ from storeaudit.functions import json as J
 from storeaudit.functions import text as X
 
 RECORD_COLUMNS = ["tenant", "family", "type", "id", "cell_key", "updated"]
+INDEX_RECORD_COLUMNS = ["index_name", "tenant", "family", "doc_type", "id", "version", "cell_key"]
+# Raw columns of an exported hit; hits equal in all of them are exact repeats.
+HIT_COLUMNS = ("index_name", "doc_type", "doc_id", "routing", "body")
 
 
 def master_records(cell_rows: DataFrame, entity_rows: DataFrame, link_rows: DataFrame,
@@ -38,19 +41,25 @@ def master_records(cell_rows: DataFrame, entity_rows: DataFrame, link_rows: Data
     )
 
 
-def index_records(index_docs: DataFrame, prefix: str = X.DEFAULT_PREFIX,
-                  admin_suffix: str = X.ADMIN_SUFFIX, distinct_on: tuple[str, ...] | None = None) -> DataFrame:
-    """Exported index hits as records: index_name, tenant, family, doc_type, id, version.
+def index_records(index_docs: DataFrame, prefix: str = X.DEFAULT_PREFIX, admin_suffix: str = X.ADMIN_SUFFIX,
+                  distinct_on: tuple[str, ...] | None = HIT_COLUMNS) -> DataFrame:
+    """Exported index hits as records: index_name, tenant, family, doc_type, id, version, cell_key.
 
     Only indices named ``<prefix>_*`` count.  The tenant is the index name without the
     prefix; in the admin index it is the owner key of the cell document instead.
-    ``distinct_on`` names the raw columns that make a hit distinct (all by default).
+    ``cell_key`` is the cell a document belongs to: its own id for a cell document,
+    else the body's ``c``.
+
+    ``distinct_on`` names the raw columns that make a hit distinct (exact repeats
+    count once); ``None`` keeps every hit, for callers that deduplicate on their own
+    key anyway.  Every body is parsed once, map-side, and the body itself never
+    enters the shuffle: repeats are found on a SHA-256 digest of it, and every
+    derived column is a function of the hit, so the digest stands in for the text.
     """
     admin = f"{prefix}_{admin_suffix}"
     docs = index_docs.filter(F.col("index_name").startswith(f"{prefix}_"))
-    docs = docs.dropDuplicates(list(distinct_on)) if distinct_on else docs.distinct()
     body = J.parse(F.col("body"))
-    return docs.select(
+    recs = docs.select(
         "index_name",
         F.when(F.col("index_name") == admin, J.owner_key(J.body_owner(body)))
         .otherwise(X.strip_prefix("index_name", prefix)).alias("tenant"),
@@ -58,5 +67,10 @@ def index_records(index_docs: DataFrame, prefix: str = X.DEFAULT_PREFIX,
         "doc_type",
         F.col("doc_id").alias("id"),
         J.index_version(body).alias("version"),
-        F.col("body"),
+        F.when(F.col("doc_type") == "Cell", F.col("doc_id")).otherwise(J.field(body, "$.c")).alias("cell_key"),
+        *[F.col(c).alias(f"_raw_{c}") for c in (distinct_on or ()) if c not in ("index_name", "doc_type", "doc_id", "body")],
+        *([F.unhex(F.sha2(F.col("body"), 256)).alias("_digest")] if distinct_on and "body" in distinct_on else []),
     )
+    if distinct_on:
+        recs = recs.distinct()
+    return recs.select(*INDEX_RECORD_COLUMNS)

@@ -14,7 +14,7 @@ from storeaudit.functions import json as J
 from storeaudit.functions import text as X
 from storeaudit.operators import blobs as B
 from storeaudit.operators import reconcile as R
-from storeaudit.operators.records import index_records, master_records
+from storeaudit.operators.records import HIT_COLUMNS, index_records, master_records
 from storeaudit.plans.common_sql import (FAMILY_EXPR, FINDINGS_CTE, INDEX_RECORDS_CTE, INDEX_VERSION_EXPR,
                                          MASTER_RECORDS_CTE, OWNER_KEY_EXPR, findings_cte)
 from storeaudit.plans.counts import scope_tenants
@@ -26,8 +26,10 @@ def _master(store: Store) -> DataFrame:
     return master_records(store.cell_rows, store.entity_rows, store.link_rows, store.dav_nodes)
 
 
-def _index(store: Store) -> DataFrame:
-    return index_records(store.index_docs)
+def _index(store: Store, repeats: bool = False) -> DataFrame:
+    """Index records; exact repeated hits are removed only when ``repeats`` is False
+    and the caller counts hits.  Callers that reduce to distinct keys skip that shuffle."""
+    return index_records(store.index_docs, distinct_on=None if repeats else HIT_COLUMNS)
 
 
 def master_records_job(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +58,7 @@ FROM d"""
 def reconcile_records(spark: SparkSession, root: str) -> DataFrame:
     """All three record findings of the audit from one pass over both stores."""
     store = Store(spark, root)
-    return R.reconcile(_master(store), _index(store))
+    return R.reconcile(_master(store), _index(store, repeats=True))
 
 
 RECONCILE_RECORDS_SQL = f"WITH {FINDINGS_CTE} SELECT tenant, family, id, version, finding FROM findings"
@@ -65,7 +67,7 @@ RECONCILE_RECORDS_SQL = f"WITH {FINDINGS_CTE} SELECT tenant, family, id, version
 def missing_in_index(spark: SparkSession, root: str) -> DataFrame:
     """Master records that have no document in the index."""
     store = Store(spark, root)
-    return R.missing_in_index(_master(store), _index(store))
+    return R.missing_in_index(_master(store), _index(store, repeats=True))
 
 
 MISSING_IN_INDEX_SQL = (f"WITH {FINDINGS_CTE} SELECT tenant, family, id, version FROM findings "
@@ -75,7 +77,7 @@ MISSING_IN_INDEX_SQL = (f"WITH {FINDINGS_CTE} SELECT tenant, family, id, version
 def missing_in_master(spark: SparkSession, root: str) -> DataFrame:
     """Index documents whose record no longer exists in the master."""
     store = Store(spark, root)
-    return R.missing_in_master(_master(store), _index(store))
+    return R.missing_in_master(_master(store), _index(store, repeats=True))
 
 
 MISSING_IN_MASTER_SQL = (f"WITH {FINDINGS_CTE} SELECT tenant, family, id, version FROM findings "
@@ -85,7 +87,7 @@ MISSING_IN_MASTER_SQL = (f"WITH {FINDINGS_CTE} SELECT tenant, family, id, versio
 def version_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Records in both stores whose versions differ, older or newer."""
     store = Store(spark, root)
-    return R.version_mismatch(_master(store), _index(store))
+    return R.version_mismatch(_master(store), _index(store, repeats=True))
 
 
 VERSION_MISMATCH_SQL = f"""WITH {MASTER_RECORDS_CTE},{INDEX_RECORDS_CTE},
@@ -219,7 +221,7 @@ def audit_into(store: Store, out: str, prefix: str = X.DEFAULT_PREFIX,
     tenants = scope_tenants(catalog, prefix).select("tenant").distinct()
     admin = f"{prefix}_{admin_suffix}"
     master = _master(store).join(tenants, "tenant", "left_semi")
-    idx = (index_records(store.index_docs, prefix, admin_suffix)
+    idx = (index_records(store.index_docs, prefix, admin_suffix, distinct_on=None)
            .filter((F.col("index_name") != admin) | (F.col("doc_type") == "Cell"))
            .join(tenants, "tenant", "left_semi"))
     records = R.reconcile(master, idx)
@@ -265,7 +267,7 @@ def tenant_health(spark: SparkSession, root: str) -> DataFrame:
     store = Store(spark, root)
     master = _master(store)
     records = master.groupBy("tenant").agg(F.count(F.lit(1)).alias("records"))
-    findings = (R.reconcile(master, _index(store)).groupBy("tenant").pivot(
+    findings = (R.reconcile(master, _index(store, repeats=True)).groupBy("tenant").pivot(
         "finding", [R.MISSING_IN_INDEX, R.MISSING_IN_MASTER, R.VERSION_MISMATCH]).count())
     files = (store.blob_files.filter(F.col("area") == "dav").groupBy("tenant")
              .agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")))
@@ -295,14 +297,12 @@ def worst_cells(spark: SparkSession, root: str) -> DataFrame:
     """The 20 cells with the most record findings (cells with no key are left out)."""
     store = Store(spark, root)
     master = _master(store)
-    idx = _index(store)
+    idx = _index(store, repeats=True)
     found = R.reconcile(master, idx)
     key = ["tenant", "family", "id"]
     m_side = (found.filter(F.col("finding") != R.MISSING_IN_MASTER)
               .join(master.select(*key, "cell_key"), key, "inner").select("cell_key"))
-    body_c = J.field(J.parse(F.col("body")), "$.c")
-    cell_of = (idx.select(*key, F.when(F.col("doc_type") == "Cell", F.col("id")).otherwise(body_c).alias("c"))
-               .groupBy(*key).agg(F.min("c").alias("cell_key")))
+    cell_of = idx.groupBy(*key).agg(F.min("cell_key").alias("cell_key"))
     i_side = (found.filter(F.col("finding") == R.MISSING_IN_MASTER)
               .join(cell_of, key, "inner").select("cell_key"))
     counts = (m_side.unionByName(i_side).filter(F.col("cell_key").isNotNull())
@@ -325,7 +325,8 @@ ORDER BY rank LIMIT {WORST_K}"""
 def _pairs(store: Store) -> DataFrame:
     """Master records with a version matched to index records with a version: lag = index - master."""
     m = _master(store).filter(F.col("updated").isNotNull()).select("tenant", "family", "id", "updated")
-    i = _index(store).filter(F.col("version").isNotNull()).select("tenant", "family", "id", "version").distinct()
+    i = (_index(store, repeats=True).filter(F.col("version").isNotNull())
+         .select("tenant", "family", "id", "version").distinct())
     return m.join(i, ["tenant", "family", "id"]).withColumn("lag", F.col("version") - F.col("updated"))
 
 
@@ -378,8 +379,9 @@ def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     store = Store(spark, root)
     m = (master_records(store.cell_rows, store.entity_rows, store.link_rows, store.dav_nodes)
          .filter((F.col("family") != "cell") & F.col("updated").isNotNull()))
-    i = (index_records(store.index_docs).filter((F.col("family") != "cell") & F.col("version").isNotNull()
-                                                & (F.col("index_name") != f"{X.DEFAULT_PREFIX}_{X.ADMIN_SUFFIX}"))
+    i = (index_records(store.index_docs, distinct_on=None)
+         .filter((F.col("family") != "cell") & F.col("version").isNotNull()
+                 & (F.col("index_name") != f"{X.DEFAULT_PREFIX}_{X.ADMIN_SUFFIX}"))
          .select("tenant", "family", "id", "version").distinct())
     lag = m.join(i, ["tenant", "family", "id"]).select("family", (F.col("version") - F.col("updated")).alias("lag"))
     q = F.percentile_approx("lag", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)

@@ -46,7 +46,8 @@ def verify_counts(spark: SparkSession, root: str) -> DataFrame:
     store = Store(spark, root)
     m = (master_records(store.cell_rows, store.entity_rows, store.link_rows, store.dav_nodes)
          .groupBy("tenant", "family").agg(F.count(F.lit(1)).alias("master_rows")))
-    i = (index_records(store.index_docs).select("index_name", "doc_type", "id", "tenant", "family").distinct()
+    i = (index_records(store.index_docs, distinct_on=None)
+         .select("index_name", "doc_type", "id", "tenant", "family").distinct()
          .groupBy("tenant", "family").agg(F.count(F.lit(1)).alias("index_docs")))
     j = m.join(i, ["tenant", "family"], "full_outer")
     zero = F.lit(0).cast("bigint")
