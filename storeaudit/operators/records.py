@@ -41,6 +41,20 @@ def master_records(cell_rows: DataFrame, entity_rows: DataFrame, link_rows: Data
     )
 
 
+def distinct_hits(index_docs: DataFrame, derived: list[Column], on: tuple[str, ...] = HIT_COLUMNS) -> DataFrame:
+    """Exported hits reduced to ``derived`` columns, exact repeats counted once.
+
+    Hits are equal when they agree in the raw columns ``on``.  The derived columns
+    are computed map-side from the raw hit, and the body is represented in the
+    shuffle by its SHA-256 digest, so the multi-KB JSON text never leaves the scan.
+    Since every derived column is a function of the hit, the distinct rows keep the
+    multiplicity of the distinct hits.
+    """
+    raw = [F.col(c).alias(f"_hit_{c}") for c in on if c != "body"]
+    digest = [F.unhex(F.sha2(F.col("body"), 256)).alias("_hit_body")] if "body" in on else []
+    return index_docs.select(*raw, *digest, *derived).distinct().drop(*[f"_hit_{c}" for c in on])
+
+
 def index_records(index_docs: DataFrame, prefix: str = X.DEFAULT_PREFIX, admin_suffix: str = X.ADMIN_SUFFIX,
                   distinct_on: tuple[str, ...] | None = HIT_COLUMNS) -> DataFrame:
     """Exported index hits as records: index_name, tenant, family, doc_type, id, version, cell_key.
@@ -51,26 +65,21 @@ def index_records(index_docs: DataFrame, prefix: str = X.DEFAULT_PREFIX, admin_s
     else the body's ``c``.
 
     ``distinct_on`` names the raw columns that make a hit distinct (exact repeats
-    count once); ``None`` keeps every hit, for callers that deduplicate on their own
-    key anyway.  Every body is parsed once, map-side, and the body itself never
-    enters the shuffle: repeats are found on a SHA-256 digest of it, and every
-    derived column is a function of the hit, so the digest stands in for the text.
+    count once, see ``distinct_hits``); ``None`` keeps every hit, for callers that
+    deduplicate on their own key anyway.  Every body is parsed once, map-side.
     """
     admin = f"{prefix}_{admin_suffix}"
     docs = index_docs.filter(F.col("index_name").startswith(f"{prefix}_"))
     body = J.parse(F.col("body"))
-    recs = docs.select(
-        "index_name",
+    cols = [
+        F.col("index_name"),
         F.when(F.col("index_name") == admin, J.owner_key(J.body_owner(body)))
         .otherwise(X.strip_prefix("index_name", prefix)).alias("tenant"),
         X.family_of_type("doc_type").alias("family"),
-        "doc_type",
+        F.col("doc_type"),
         F.col("doc_id").alias("id"),
         J.index_version(body).alias("version"),
         F.when(F.col("doc_type") == "Cell", F.col("doc_id")).otherwise(J.field(body, "$.c")).alias("cell_key"),
-        *[F.col(c).alias(f"_raw_{c}") for c in (distinct_on or ()) if c not in ("index_name", "doc_type", "doc_id", "body")],
-        *([F.unhex(F.sha2(F.col("body"), 256)).alias("_digest")] if distinct_on and "body" in distinct_on else []),
-    )
-    if distinct_on:
-        recs = recs.distinct()
+    ]
+    recs = distinct_hits(docs, cols, distinct_on) if distinct_on else docs.select(*cols)
     return recs.select(*INDEX_RECORD_COLUMNS)

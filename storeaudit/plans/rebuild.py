@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storeaudit.functions import json as J
 from storeaudit.functions import text as X
 from storeaudit.operators import documents as D
+from storeaudit.operators.records import distinct_hits
 from storeaudit.operators.sequencing import sequence_rows
 from storeaudit.plans.common_sql import OWNER_KEY_EXPR
 from storeaudit.plans.counts import scope_tenants
@@ -283,7 +284,9 @@ def upsert_keys(existing: DataFrame, new: DataFrame) -> DataFrame:
 def index_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Rebuilt entity documents loaded in replace mode over the existing index."""
     store = Store(spark, root)
-    return upsert_keys(store.index_docs.distinct(), new_entity_documents(store.entity_rows))
+    existing = distinct_hits(store.index_docs, [F.col("index_name"), F.col("doc_type"), F.col("doc_id")],
+                             on=("doc_id", "index_name", "doc_type", "routing", "body"))
+    return upsert_keys(existing, new_entity_documents(store.entity_rows))
 
 
 INDEX_UPSERT_SQL = """
