@@ -2,7 +2,11 @@
 
 State lives in tables under a work folder rather than in one state row per process:
 
-* ``samples``  - every sample seen, appended per micro-batch;
+* ``samples``  - every sample seen, appended per micro-batch, partitioned by line
+  bucket so a batch reads back only the buckets it needs;
+* ``buckets``  - per batch, one row per (process, bucket) it wrote with the highest
+  line number: the small table that says which buckets exist and how far each
+  process has got, so no batch scans all samples to learn that;
 * ``changes``  - change rows recomputed per (process, line bucket) by a batch;
 * ``covered``  - the (process, bucket) pairs each batch recomputed;
 * ``late``     - rows that arrived below the highest line already seen, per process.
@@ -27,6 +31,7 @@ SAMPLE_SCHEMA = "source string, line_no bigint, line string, ts timestamp_ntz, f
 CHANGE_SCHEMA = ("source string, line_no bigint, ts timestamp_ntz, fgc bigint, prev_line_no bigint, "
                  "prev_fgc bigint, bucket bigint, batch bigint")
 COVER_SCHEMA = "source string, bucket bigint, batch bigint"
+BUCKET_SCHEMA = "source string, bucket bigint, high bigint, batch bigint"
 LATE_SCHEMA = "source string, late_rows bigint, batch bigint"
 
 
@@ -50,20 +55,27 @@ class CounterChangeState:
             F.floor(F.col("line_no") / self.bucket).cast("bigint").alias("bucket"))
 
     def stored(self) -> DataFrame:
+        """Every sample stored so far, repeats across batches removed."""
         return (read_batches(self.spark, f"{self.work}/samples", SAMPLE_SCHEMA)
                 .dropDuplicates(["source", "line_no"]))
 
+    def bucket_index(self) -> DataFrame:
+        """(source, bucket, high) of every stored bucket: one row per bucket and batch."""
+        return read_batches(self.spark, f"{self.work}/buckets", BUCKET_SCHEMA)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         new = self._samples(batch).persist()
-        before = self.stored()
-        high = before.groupBy("source").agg(F.max("line_no").alias("_high"))
+        index = self.bucket_index().select("source", "bucket", "high")
+        high = index.groupBy("source").agg(F.max("high").alias("_high"))
         late = (new.join(high, "source").filter(F.col("line_no") < F.col("_high"))
                 .groupBy("source").agg(F.count(F.lit(1)).alias("late_rows")))
         write_batch(late, f"{self.work}/late", batch_id)
-        write_batch(new, f"{self.work}/samples", batch_id)
+        (new.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{self.work}/samples/batch={batch_id}"))
+        write_batch(new.groupBy("source", "bucket").agg(F.max("line_no").alias("high")),
+                    f"{self.work}/buckets", batch_id)
 
-        allrows = self.stored()
-        buckets = allrows.select("source", F.col("bucket").alias("_b")).distinct()
+        buckets = self.bucket_index().select("source", F.col("bucket").alias("_b")).distinct()
         touched = new.select("source", "bucket").distinct()
         after = (touched.join(buckets, "source").filter(F.col("_b") > F.col("bucket"))
                  .groupBy("source", "bucket").agg(F.min("_b").alias("_next")))
@@ -71,7 +83,10 @@ class CounterChangeState:
         prior = (affected.join(buckets, "source").filter(F.col("_b") < F.col("bucket"))
                  .groupBy("source", "bucket").agg(F.max("_b").alias("_prev")))
         needed = affected.unionByName(prior.select("source", F.col("_prev").alias("bucket"))).distinct()
-        subset = allrows.join(needed, ["source", "bucket"], "left_semi").drop("batch")
+        # The bucket filter is on the partition column, so only the needed buckets are read.
+        wanted = needed.select("bucket").distinct()
+        subset = (self.stored().join(wanted, "bucket", "left_semi")
+                  .join(needed, ["source", "bucket"], "left_semi").drop("batch"))
         found = C.changes(subset, bucket=self.bucket).join(affected, ["source", "bucket"], "left_semi")
         write_batch(found.select("source", "line_no", "ts", "fgc", "prev_line_no", "prev_fgc", "bucket"),
                     f"{self.work}/changes", batch_id)

@@ -63,6 +63,18 @@ def test_counter_stream_equals_batch_whatever_the_order(spark, tmp_path):
     assert state.late_rows().agg(F.sum("late_rows")).collect()[0][0] > 0
 
 
+def test_counter_stream_with_small_buckets_equals_batch(spark, tmp_path):
+    # Buckets of 5 lines: late rows land in many buckets, so the state reads back
+    # and corrects only some buckets per batch.
+    root = data_dir("odd")
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    _split_log(spark, root, folder, parts=5, seed=23)
+    state = streams.counter_change_stream(spark, folder, work, pattern=None, files_per_batch=1, bucket=5)
+    got = state.changes().select("source", "line_no", "fgc", "prev_fgc")
+    want = counters.counter_changes(spark, root).select("source", "line_no", "fgc", "prev_fgc")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_counter_stream_resumes_after_stop(spark, tmp_path):
     root = data_dir("odd")
     folder, work = str(tmp_path / "in"), str(tmp_path / "work")
