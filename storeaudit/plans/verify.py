@@ -2,6 +2,8 @@
 
 * ``rebuild_then_audit``: rebuild the index from the master, then audit the master
   against what was written.  A rebuild is only trusted when that audit is clean.
+* ``restored_rows_diff``: after a restore, compare every row of the restored cells
+  with the rows they had before, column by column.
 """
 
 from __future__ import annotations
@@ -75,3 +77,32 @@ mi AS (SELECT coalesce(m.tenant, i.tenant) AS tenant, coalesce(m.family, i.famil
 SELECT mi.tenant, mi.family, master_records, index_records, coalesce(f.a, 0) AS missing_in_index,
   coalesce(f.b, 0) AS missing_in_master, coalesce(f.c, 0) AS version_mismatch
 FROM mi LEFT JOIN f ON f.tenant = mi.tenant AND f.family = mi.family"""
+
+
+def restored_rows_diff(before: dict[str, DataFrame], after: dict[str, DataFrame], cells: DataFrame) -> DataFrame:
+    """Per restored cell and family: rows before, rows after, and rows that differ.
+
+    ``before`` and ``after`` map families to master tables; ``cells`` holds the
+    restored ``cell_id``s.  Whole rows are compared as multisets (``exceptAll`` both
+    ways) with columns matched by name, so a row changed in any column, lost or
+    duplicated counts.  Only the restored cells' rows are compared.
+    """
+    out = None
+    for family, old in before.items():
+        cols = old.columns
+        key = "id" if family == "cell" else "cell_id"
+        picked = cells.select(F.col("cell_id").alias("_cell"))
+
+        def of_cells(df: DataFrame) -> DataFrame:
+            return df.select(*cols).join(picked, F.col(key) == F.col("_cell"), "left_semi")
+
+        o, n = of_cells(old), of_cells(after[family])
+        diff = o.exceptAll(n).unionByName(n.exceptAll(o))
+        counts = [df.groupBy(F.col(key).alias("cell_id")).agg(F.count(F.lit(1)).alias(name))
+                  for df, name in ((o, "original_rows"), (n, "restored_rows"), (diff, "differing_rows"))]
+        part = (counts[0].join(counts[1], "cell_id", "full_outer").join(counts[2], "cell_id", "left")
+                .withColumn("family", F.lit(family)))
+        out = part if out is None else out.unionByName(part)
+    zero = F.lit(0).cast("bigint")
+    return out.select("cell_id", "family", *[F.coalesce(c, zero).cast("bigint").alias(c)
+                                             for c in ("original_rows", "restored_rows", "differing_rows")])

@@ -83,7 +83,8 @@ class CounterChangeState:
         prior = (affected.join(buckets, "source").filter(F.col("_b") < F.col("bucket"))
                  .groupBy("source", "bucket").agg(F.max("_b").alias("_prev")))
         needed = affected.unionByName(prior.select("source", F.col("_prev").alias("bucket"))).distinct()
-        # The bucket filter is on the partition column, so only the needed buckets are read.
+        # The samples are partitioned by bucket, so dynamic partition pruning can skip
+        # the files of every bucket this batch does not need.
         wanted = needed.select("bucket").distinct()
         subset = (self.stored().join(wanted, "bucket", "left_semi")
                   .join(needed, ["source", "bucket"], "left_semi").drop("batch"))
