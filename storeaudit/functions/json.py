@@ -16,8 +16,10 @@ NULL_INDEX_VERSION = -2147483648
 # The only integral type name ``schema_of_variant`` reports for JSON integers.
 _INTEGRAL = "BIGINT"
 
-# A JSON text of each kind ends with this character, possibly followed by white space.
-_CLOSERS = {"OBJECT": r"\}\s*$", "ARRAY": r"\]\s*$", "STRING": r"\"\s*$"}
+# JSON white space (space, tab, line feed, carriage return) around a value.
+_JSON_SPACE = " \t\n\r"
+# First character of an object, array and string value, with the one that closes it.
+_CLOSING = {"{": "}", "[": "]", '"': '"'}
 
 
 def _col(c: str | Column) -> Column:
@@ -29,29 +31,25 @@ def parse(text: str | Column) -> Column:
     return F.try_parse_json(_col(text))
 
 
-def json_kind(variant: Column) -> Column:
-    """Top-level JSON type: OBJECT, ARRAY, STRING, BIGINT, DECIMAL(..), DOUBLE, BOOLEAN, VOID."""
-    return F.regexp_extract(F.schema_of_variant(variant), r"^([A-Z]+)", 1)
-
-
 def payload_status(text: str | Column) -> Column:
     """NULL for a NULL or object payload, else 'malformed' or 'not_object'.
 
-    Text after the first complete JSON value (``{"a":1} x``) is malformed too.
+    The top-level type of a value that parses is told by its first character, so
+    no schema of a multi-KB document is built.  Text after the first complete JSON
+    value (``{"a":1} x``), which the parser accepts, is malformed too: an object,
+    array or string must end with its own closing character.
     """
     t = _col(text)
     v = parse(t)
-    kind = json_kind(v)
-    closed = (
-        F.when(kind == "OBJECT", t.rlike(_CLOSERS["OBJECT"]))
-        .when(kind == "ARRAY", t.rlike(_CLOSERS["ARRAY"]))
-        .when(kind == "STRING", t.rlike(_CLOSERS["STRING"]))
-        .otherwise(F.lit(True))
-    )
+    bare = F.btrim(t, F.lit(_JSON_SPACE))
+    first, last = F.substring(bare, 1, 1), F.substring(bare, -1, 1)
+    closed = F.lit(True)
+    for opener, closer in reversed(list(_CLOSING.items())):
+        closed = F.when(first == opener, last == closer).otherwise(closed)
     return (
         F.when(t.isNull(), F.lit(None).cast("string"))
         .when(v.isNull() | ~closed, F.lit("malformed"))
-        .when(kind != "OBJECT", F.lit("not_object"))
+        .when(first != "{", F.lit("not_object"))
     )
 
 

@@ -50,16 +50,19 @@ def _payload_checked(family: str, column: str) -> Column:
 def payload_rejects(df: DataFrame, family: str) -> DataFrame:
     """One row per payload value that is malformed or not an object.
 
-    Output: family, tenant, id, payload_column, reason.
+    Output: family, tenant, id, payload_column, reason.  Each payload column is
+    checked by its own projection over a scan pruned to that column, where the
+    parse the status needs several times is computed once per row; an ``explode``
+    over all columns' statuses would re-parse each payload for every use.
     """
-    checks = [
-        F.struct(F.lit(c).alias("payload_column"),
-                 F.when(_payload_checked(family, c), J.payload_status(c)).alias("reason"))
-        for c in PAYLOAD_COLUMNS[family]
-    ]
-    return (df.select(F.lit(family).alias("family"), "tenant", "id", F.explode(F.array(*checks)).alias("_r"))
-            .filter(F.col("_r.reason").isNotNull())
-            .select("family", "tenant", "id", "_r.payload_column", "_r.reason"))
+    out = None
+    for c in PAYLOAD_COLUMNS[family]:
+        reason = F.when(F.col(c).isNotNull() & _payload_checked(family, c), J.payload_status(c))
+        part = (df.select(F.lit(family).alias("family"), "tenant", "id", F.lit(c).alias("payload_column"),
+                          reason.alias("reason"))
+                .filter(F.col("reason").isNotNull()))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def decode_payloads(df: DataFrame, family: str) -> DataFrame:
