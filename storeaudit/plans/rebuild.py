@@ -16,6 +16,7 @@ from storeaudit.plans.common_sql import OWNER_KEY_EXPR
 from storeaudit.plans.counts import scope_tenants
 from storeaudit.session import work_dir
 from storeaudit.sinks.index import load_index, write_bulk_lines
+from storeaudit.sinks.tables import replace_tenants
 from storeaudit.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -34,9 +35,23 @@ _LINKS_SQL = ("list_filter(list_transform(string_split(translate(coalesce(links,
               "lambda x: trim(x)), lambda x: x <> '')")
 
 
+# Master tables whose JSON payloads are decoded, by family.
+DECODED_TABLES = {"cell": "cell_rows", "entity": "entity_rows", "dav": "dav_nodes"}
+
+
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Every JSON payload of the master that is malformed or not an object."""
-    store = Store(spark, root)
+    """Every JSON payload of the master that is malformed or not an object.
+
+    The decoded tables are written too: every row kept, a rejected payload set to
+    NULL, partitioned by tenant.  Returns the rejects.
+    """
+    return decode_into(Store(spark, root), work_dir(spark, "decode_payloads"))
+
+
+def decode_into(store: Store, out: str) -> DataFrame:
+    """Write the decoded tables under ``out`` and return the rejects."""
+    for family, table in DECODED_TABLES.items():
+        replace_tenants(D.decode_payloads(store.table(table), family), f"{out}/{table}")
     return (D.payload_rejects(store.cell_rows, "cell")
             .unionByName(D.payload_rejects(store.entity_rows, "entity"))
             .unionByName(D.payload_rejects(store.dav_nodes, "dav")))

@@ -62,6 +62,15 @@ SELECT db_name, table_name, cell_id, copies, valid, matching_rows,
   ELSE 'pending' END AS state FROM l"""
 
 
+def write_survivors(store: Store, targets: DataFrame, target: str) -> None:
+    """Write the swept tables of the tenants that valid requests touch, without the
+    erased rows; other tenants are not rewritten."""
+    affected = targets.select("tenant").filter(F.col("tenant").isNotNull()).distinct()
+    for family, table in SWEPT.items():
+        kept = W.survivors(store.table(table).join(affected, "tenant", "left_semi"), family, targets)
+        replace_tenants(kept, f"{target}/{table}")
+
+
 def sweep_into(store: Store, target: str) -> DataFrame:
     """Apply the whole queue: write the swept tables of the affected tenants, the
     remaining queue and the ledger under ``target``; return the ledger.
@@ -70,11 +79,7 @@ def sweep_into(store: Store, target: str) -> DataFrame:
     The remaining queue keeps invalid rows; served requests leave it.
     """
     queue = store.delete_queue
-    targets = W.request_targets(queue)
-    affected = targets.select("tenant").filter(F.col("tenant").isNotNull()).distinct()
-    for family, table in SWEPT.items():
-        kept = W.survivors(store.table(table).join(affected, "tenant", "left_semi"), family, targets)
-        replace_tenants(kept, f"{target}/{table}")
+    write_survivors(store, W.request_targets(queue), target)
     queue.filter(~W.is_valid()).write.mode("overwrite").parquet(f"{target}/delete_queue")
     led = W.ledger(queue, _swept_tables(store))
     status = F.when(~F.col("valid"), "invalid").when(F.col("copies") > 1, "duplicate").otherwise("done")
@@ -109,8 +114,17 @@ def drain_rounds(queue: DataFrame, tables: dict[str, DataFrame], prefix: str = X
 
 
 def sweep_until_empty(spark: SparkSession, root: str) -> DataFrame:
-    """Serve the deletion queue oldest request first until nothing valid is left."""
-    store = Store(spark, root)
+    """Serve the deletion queue oldest request first until nothing valid is left.
+
+    Requests erase disjoint rows, so the tables after the last round are those of
+    the one-pass sweep; they are written once, for the affected tenants.
+    """
+    return drain_into(Store(spark, root), work_dir(spark, "sweep_until_empty"))
+
+
+def drain_into(store: Store, target: str) -> DataFrame:
+    """Write the tables left after draining the queue under ``target``; return the rounds."""
+    write_survivors(store, W.request_targets(store.delete_queue), target)
     return drain_rounds(store.delete_queue, _swept_tables(store))
 
 

@@ -9,7 +9,10 @@ from storeaudit.functions import text as X
 from storeaudit.operators import counters as C
 from storeaudit.operators import snapshots as S
 from storeaudit.plans import audit, backup, blobs, counts, rebuild, sweep
+from storeaudit.session import work_dir
+from storeaudit.sources.tables import Store
 from tests.builders import cell, doc, entity, write_store
+from tests.conftest import data_dir
 
 
 def rows(df, *cols):
@@ -145,7 +148,6 @@ def test_sweep_of_whole_tenant_and_idempotence(spark, tmp_path):
            for r in sweep.sweep_cells(spark, root).collect()}
     assert led == {"c1ENTITY": ("duplicate", 2, 2), "c2LINK": ("invalid", 0, 1), "c2entity": ("invalid", 0, 1)}
     assert rows(sweep.sweep_survivors(spark, root), "id") == [("e3",)]
-    from storeaudit.sources.tables import Store
     out = str(tmp_path / "out")
     sweep.sweep_into(Store(spark, root), out)
     from storeaudit import schemas
@@ -182,3 +184,26 @@ def test_cover_tenants_rejects_unknown(spark, tmp_path):
         raise AssertionError("unknown tenant accepted")
     except backup.UnknownTenantError as err:
         assert "zz" in str(err)
+
+
+def test_decoded_tables_keep_rows_with_rejected_payloads_nulled(spark):
+    store = Store(spark, data_dir("odd"))
+    out = work_dir(spark, "decode-test")
+    rejects = rebuild.decode_into(store, out).filter(F.col("family") == "entity")
+    decoded = spark.read.parquet(f"{out}/entity_rows")
+    assert decoded.count() == store.entity_rows.count()
+    columns = [r["payload_column"] for r in rejects.select("payload_column").distinct().collect()]
+    assert columns
+    for c in columns:
+        bad = rejects.filter(F.col("payload_column") == c).select("tenant", "id")
+        assert decoded.join(bad, ["tenant", "id"]).filter(F.col(c).isNotNull()).count() == 0
+
+
+def test_draining_the_queue_leaves_the_one_pass_tables(spark):
+    store = Store(spark, data_dir("odd"))
+    a, b = work_dir(spark, "drain-test"), work_dir(spark, "sweep-test")
+    sweep.drain_into(store, a)
+    sweep.sweep_into(store, b)
+    for table in sweep.SWEPT.values():
+        x, y = spark.read.parquet(f"{a}/{table}"), spark.read.parquet(f"{b}/{table}")
+        assert x.count() == y.count() and x.exceptAll(y.select(*x.columns)).count() == 0
