@@ -64,6 +64,11 @@ def typed_sample() -> list[Column]:
     return out
 
 
+def line_bucket(order: str, bucket: int = DEFAULT_BUCKET) -> Column:
+    """Bucket of a row: ``order`` div ``bucket``."""
+    return F.floor(F.col(order) / bucket)
+
+
 def previous_in_order(rows: DataFrame, key: str, order: str, carry: list[str],
                       bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """Add ``prev_<c>`` for ``order`` and each ``carry`` column: the values of the row
@@ -72,14 +77,16 @@ def previous_in_order(rows: DataFrame, key: str, order: str, carry: list[str],
     A window over the whole key would sort a busy process in one task.  Rows are
     instead windowed per (key, order div bucket); the first row of a bucket takes
     the last row of the nearest earlier non-empty bucket from a table with one row
-    per bucket, joined on the bucket without reshuffling the rows.
+    per bucket, joined on the bucket without reshuffling the rows.  Rows that
+    already carry ``_bucket`` (``line_bucket`` of the same size), for instance
+    because they were deduplicated on a partitioning by (key, _bucket), keep it, so
+    that partitioning serves the window too.
     """
     cols = [order, *carry]
-    b = rows.withColumn("_bucket", F.floor(F.col(order) / bucket))
+    b = rows if "_bucket" in rows.columns else rows.withColumn("_bucket", line_bucket(order, bucket))
     w = Window.partitionBy(key, "_bucket").orderBy(order)
+    last = b.groupBy(key, "_bucket").agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last"))
     b = b.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols])
-    last = (rows.withColumn("_bucket", F.floor(F.col(order) / bucket))
-            .groupBy(key, "_bucket").agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last")))
     wb = Window.partitionBy(key).orderBy("_bucket")
     carry_in = last.select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"),
                            F.lag("_last").over(wb).alias("_in"))

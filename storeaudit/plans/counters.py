@@ -11,8 +11,14 @@ from storeaudit.sources.tables import Store
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct raw lines with their fields; copies of a line are read once."""
-    return C.with_fields(Store(spark, root).gc_samples.select("source", "line_no", "line").distinct())
+    """Distinct raw lines with their fields and line bucket; copies of a line are read once.
+
+    The copies are removed on a partitioning by (source, line bucket), the one the
+    change detection's window needs, so the log is shuffled once for both.
+    """
+    rows = Store(spark, root).gc_samples.select("source", "line_no", "line",
+                                                C.line_bucket("line_no").alias("_bucket"))
+    return C.with_fields(rows.repartition("source", "_bucket").distinct())
 
 
 def parse_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,8 +56,10 @@ FROM f WHERE len(x) = 13 AND {_TS} IS NOT NULL
 
 def change_samples(lines: DataFrame) -> DataFrame:
     """Lines that count for change detection: 13 fields with an integer FGC."""
+    keep = [c for c in ("_bucket",) if c in lines.columns]
     return lines.filter(C.is_change_sample()).select(
-        "source", "line_no", "line", C.sample_time().alias("ts"), F.get(F.col("_fields"), 10).cast("bigint").alias("fgc"))
+        "source", "line_no", "line", C.sample_time().alias("ts"), F.get(F.col("_fields"), 10).cast("bigint").alias("fgc"),
+        *keep)
 
 
 def counter_changes(spark: SparkSession, root: str) -> DataFrame:
