@@ -11,6 +11,7 @@ those stores as Spark DataFrame jobs:
 * backup     - incremental snapshots with retention
 * restore    - cells brought back from a dated snapshot and validated
 * counters   - change detection over counter-sample logs, batch and streaming
+* verify     - one job checked by another: a rebuild audited, a restore compared row by row
 
 Layout: ``functions`` holds column expressions, ``operators`` DataFrame-to-DataFrame
 building blocks, ``sources``/``sinks`` reading and writing, ``plans`` the
