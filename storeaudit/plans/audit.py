@@ -271,7 +271,8 @@ def tenant_health(spark: SparkSession, root: str) -> DataFrame:
         "finding", [R.MISSING_IN_INDEX, R.MISSING_IN_MASTER, R.VERSION_MISMATCH]).count())
     files = (store.blob_files.filter(F.col("area") == "dav").groupBy("tenant")
              .agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")))
-    tenants = master.select("tenant").unionByName(store.blob_files.select("tenant")).distinct()
+    # The tenant list reuses the per-tenant counts instead of scanning the master again.
+    tenants = records.select("tenant").unionByName(store.blob_files.select("tenant")).distinct()
     out = tenants.join(records, "tenant", "left").join(findings, "tenant", "left").join(files, "tenant", "left")
     zero = F.lit(0).cast("bigint")
     cols = ["records", R.MISSING_IN_INDEX, R.MISSING_IN_MASTER, R.VERSION_MISMATCH, "files", "bytes"]
