@@ -299,12 +299,13 @@ def worst_cells(spark: SparkSession, root: str) -> DataFrame:
     store = Store(spark, root)
     master = _master(store)
     idx = _index(store, repeats=True)
-    found = R.reconcile(master, idx)
+    # The master's cell key rides along the record join; only index-only records
+    # look their cell up in the index.
+    found = R.reconcile(master, idx, carry=("cell_key",))
     key = ["tenant", "family", "id"]
-    m_side = (found.filter(F.col("finding") != R.MISSING_IN_MASTER)
-              .join(master.select(*key, "cell_key"), key, "inner").select("cell_key"))
+    m_side = found.filter(F.col("finding") != R.MISSING_IN_MASTER).select("cell_key")
     cell_of = idx.groupBy(*key).agg(F.min("cell_key").alias("cell_key"))
-    i_side = (found.filter(F.col("finding") == R.MISSING_IN_MASTER)
+    i_side = (found.filter(F.col("finding") == R.MISSING_IN_MASTER).drop("cell_key")
               .join(cell_of, key, "inner").select("cell_key"))
     counts = (m_side.unionByName(i_side).filter(F.col("cell_key").isNotNull())
               .groupBy("cell_key").agg(F.count(F.lit(1)).alias("findings")))
