@@ -38,6 +38,7 @@ PLACE_BITS = 22             # for places in such a block; the other bits of a ha
 TABLE_WORDS = 1 << 20       # 64-bit words of a bit table
 HOT_RUNS = 4_000            # different runs under one hash from which they are dealt to SHARES groups
 SHARES = 256
+TRANSFORM_RUNS = 400        # runs from which a transform is closed; small ones stay in the processor's cache
 SEPARATOR = b"\xff"         # never part of UTF-8
 
 
@@ -230,7 +231,15 @@ def repeated_runs(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
             new = np.flatnonzero(np.append(True, run[1:] != run[:-1]))  # sorted, so copies are side by side
             rows, run = rows.take(new), run[new]
             least, share, own = rows["least"].to_numpy(), rows["share"].to_numpy(), rows["text"].to_pylist()
-            text, at, equal = repeated_in(own)
+            border = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (share[1:] != share[:-1])))
+            parts, begin = [], 0
+            while begin < len(own):
+                after = np.searchsorted(border, begin + TRANSFORM_RUNS)
+                end = int(border[after]) if after < len(border) else len(own)
+                text, at, equal = repeated_in(own[begin:end])
+                parts.append((text + begin, at, equal))
+                begin = end
+            text, at, equal = map(np.concatenate, zip(*parts))
             some = equal > 1
             found, first, last = stretches(text[some], at[some])
             yield pa.record_batch([pa.array(x) for x in (least[found], run[found], first, last)]
