@@ -9,14 +9,15 @@ verified by the exact similarity of the two weighted sets of shingles.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeaudit.llm.staging import table
@@ -181,16 +182,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
+def is_clean(index: Broadcast) -> Callable[..., Column]:
+    """Function of a text column: true where no item of the index is found."""
+
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not index.value.matches(t) for t in texts], dtype=bool)
+
+    return clean
+
+
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents in which a benchmark item is found."""
     for index in item_indexes(benchmark):
-        sent = docs.sparkSession.sparkContext.broadcast(index)
-
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, sent=sent) -> pd.Series:
-            return pd.Series([not sent.value.matches(t) for t in texts], dtype=bool)
-
-        docs = docs.filter(clean("text"))
+        docs = docs.filter(is_clean(docs.sparkSession.sparkContext.broadcast(index))("text"))
     return docs
 
 

@@ -35,7 +35,7 @@ GRAM = 16
 SYMBOL = 8                  # bytes that one backward extension adds; divides LENGTH
 BLOCK_BYTES = 1 << 20       # text worked on together
 PLACE_BITS = 22             # for places in such a block; the other bits of a hash order the grams
-TABLE_WORDS = 1 << 20       # 64-bit words of a bit table
+TABLE_WORDS = 1 << 19       # 64-bit words of a bit table
 HOT_RUNS = 4_000            # different runs under one hash from which they are dealt to SHARES groups
 SHARES = 256
 TRANSFORM_RUNS = 400        # runs from which a transform is closed; small ones stay in the processor's cache

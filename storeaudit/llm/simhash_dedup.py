@@ -47,15 +47,17 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) for every row of ``docs``; a null text counts as empty."""
+    """(doc_id, text_hash, fingerprint) for every row of ``docs``; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py() or b"", shingle_words) for t in batch["text"]], np.uint64)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"],
+                                   "fingerprint": prints.view(np.int64)})
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "doc_id bigint, fingerprint bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"),
+                       F.col("text").cast("binary").alias("text")).mapInArrow(
+        run, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -150,6 +152,15 @@ def links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(run, "a bigint, b bigint"))
 
 
+def rooted(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of all rows, and (fingerprint, first, root): its smallest doc_id and its component."""
+    prints = written(fingerprints(docs, shingle_words), "fingerprints")
+    codes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "codes")
+    roots = components(links(codes, max_bits))
+    return prints, codes.join(roots, codes["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def clusters(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint (64-bit), component_id.
 
@@ -158,16 +169,23 @@ def clusters(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int
     0 and is linked like any other.  Repeated rows are kept; a component of
     documents that all lack an id has a null name.
     """
-    prints = written(fingerprints(docs, shingle_words), "fingerprints")
-    codes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "codes")
-    roots = components(links(codes, max_bits))
-    rooted = codes.join(roots, codes["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+    prints, codes = rooted(docs, shingle_words, max_bits)
+    named = codes.join(codes.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", "fingerprint", "component_id")
 
 
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of every component, the one with the smallest doc_id (null first)."""
+    prints, codes = rooted(docs, shingle_words, max_bits)
+    chosen = prints.join(codes.select("fingerprint", "root"), "fingerprint").groupBy("root").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("one")).select(
+        F.col("one.doc_id").alias("_doc"), F.col("one.text_hash").alias("_text"))
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    same = hashed["doc_id"].eqNullSafe(chosen["_doc"]) & (hashed["_hash"] == chosen["_text"])
+    return hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table, fingerprints as 16 hex digits."""
     return clusters(table(spark, root, "documents")).withColumn(

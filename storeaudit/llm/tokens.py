@@ -48,8 +48,8 @@ class WordEncoder:
         ends = (4 * np.searchsorted(starts, np.cumsum([len(p) + 1 for p in new]))).tolist()
         self.parts.update(zip(new, (ids[a:b] for a, b in zip([0, *ends], ends))))
 
-    def ids(self, text: str) -> bytes:
-        """Token ids of ``text`` as little-endian 32-bit integers."""
+    def remember(self, text: str) -> list[str]:
+        """Words of ``text``, all of them encoded."""
         words = text.replace("\n", " ").split(" ")
         new = [w for w in set(words) if w not in self.words]
         if new:
@@ -60,4 +60,9 @@ class WordEncoder:
             for at in range(0, len(unseen), 20_000):
                 self._encode(unseen[at:at + 20_000])
             self.words.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in split.items())
+        return words
+
+    def ids(self, text: str) -> bytes:
+        """Token ids of ``text`` as little-endian 32-bit integers."""
+        words = self.remember(text)
         return b"".join([self.words[w] for w in words])
