@@ -1,6 +1,6 @@
 """Token counts of documents that are being edited, without encoding them again.
 
-A document's words are kept in leaves of some hundred characters, each with its number
+A document's words are kept in leaves of little over a hundred characters, each with its number
 of characters and tokens, under a tree of sums.  An edit finds its place by going down
 the tree, encodes only the leaves it touches (with the one before it if it may join a
 word to it) and updates the sums above them.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storeaudit.llm.tokens import WordEncoder
 
-LEAF_CHARS = 512
+LEAF_CHARS = 128
 GROWTH = 8  # a leaf that has grown to so many times its size is divided again
 
 

@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeaudit.llm.staging import table, whole_groups, written
@@ -333,7 +333,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
 
     @F.udf("string", useArrow=True)
-    def cut(text: str, spans: list) -> str:
+    def cut(text: str | None, spans: list | None) -> str | None:
+        if text is None or spans is None:
+            return text
         raw = text.encode()
         whole = []
         for first, end in merged_spans(spans):
@@ -344,8 +346,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             whole.append((first, max(first, end)))
         return b"".join(kept_parts(raw, whole)).decode()
 
-    text: Column = F.when(F.col("_spans").isNotNull(), cut("text", "_spans")).otherwise(F.col("text"))
-    return with_repeats(docs).withColumn("text", text).filter(
+    return with_repeats(docs).withColumn("text", cut("text", "_spans")).filter(
         F.col("_spans").isNull() | (F.trim("text") != "")).select(docs.columns)
 
 
