@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,10 +164,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint"
     found = spark.createDataFrame([], schema)
     for index in item_indexes(benchmark):
-        sent = spark.sparkContext.broadcast(index)
 
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            index = sent.value
+        def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(doc_id, index.ids[item], score, start)
                         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
@@ -182,12 +179,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def is_clean(index: Broadcast) -> Callable[..., Column]:
+def is_clean(index: ItemIndex) -> Callable[..., Column]:
     """Function of a text column: true where no item of the index is found."""
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([not index.value.matches(t) for t in texts], dtype=bool)
+        return pd.Series([not index.matches(t) for t in texts], dtype=bool)
 
     return clean
 
@@ -195,7 +192,7 @@ def is_clean(index: Broadcast) -> Callable[..., Column]:
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents in which a benchmark item is found."""
     for index in item_indexes(benchmark):
-        docs = docs.filter(is_clean(docs.sparkSession.sparkContext.broadcast(index))("text"))
+        docs = docs.filter(is_clean(index)("text"))
     return docs
 
 

@@ -108,8 +108,10 @@ def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with n_tokens and the leaves of its token tree (leaf_chars, leaf_tokens); a null text counts as empty."""
     kept = [c for c in docs.columns if c not in ("n_tokens", "leaf_chars", "leaf_tokens")]
 
+    memory = docs.sparkSession.sparkContext.broadcast({})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = WordEncoder(tokenizer, memory.value)
         for batch in batches:
             trees = []
             for text in batch["text"]:
@@ -139,8 +141,10 @@ def edited(docs: DataFrame, tokenizer: str) -> DataFrame:
               ("leaf_chars", pa.list_(pa.int32()), "array<int>"), ("leaf_tokens", pa.list_(pa.int32()), "array<int>"),
               ("old_tokens", pa.int64(), "bigint"), ("encoded_chars", pa.int64(), "bigint")]
 
+    memory = docs.sparkSession.sparkContext.broadcast({})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = WordEncoder(tokenizer, memory.value)
         for batch in batches:
             rows = []
             for text, chars, tokens, edits in zip(*(batch[c] for c in ("text", "leaf_chars", "leaf_tokens", "edits"))):

@@ -36,11 +36,12 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids:
     """
     end = END_OF_TEXT.to_bytes(4, "little")
     size = 4 * capacity
+    memory = docs.sparkSession.sparkContext.broadcast({})
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
               ("ids_crc32", pa.int64())] + [("ids", pa.binary())] * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = WordEncoder(tokenizer, memory.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -150,10 +151,10 @@ def packed(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = cut.sparkSession
     share = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(SHARES)).cast("int")
-    shared = cut.withColumn("_share", share)
+    shared = cut.withColumn("__share", share)
     sizes = np.zeros((capacity + 1, SHARES), np.int64)  # at most that many rows come back
-    for row in shared.groupBy("length", "_share").count().toLocalIterator():
-        sizes[row["length"], row["_share"]] = row["count"]
+    for row in shared.groupBy("length", "__share").count().toLocalIterator():
+        sizes[row["length"], row["__share"]] = row["count"]
     before = np.cumsum(sizes, axis=1) - sizes
     where = spark.sparkContext.broadcast((before, places(plan(sizes.sum(axis=1), capacity))))
 
@@ -162,15 +163,15 @@ def packed(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         base = 1 << 44
         starts = to["length"] * base + to["rank"]
         for batch in batches:
-            length, part, rank = (batch[c].to_numpy() for c in ("length", "_share", "_rank"))
+            length, part, rank = (batch[c].to_numpy() for c in ("length", "__share", "__rank"))
             rank = rank - 1 + before[length, part]
             at = np.searchsorted(starts, length * base + rank, side="right") - 1
-            kept = [c for c in batch.schema.names if c not in ("_share", "_rank")]
+            kept = [c for c in batch.schema.names if c not in ("__share", "__rank")]
             yield pa.record_batch([*(batch[c] for c in kept), pa.array(to["sequence"][at] + rank - to["rank"][at]),
                                    pa.array(to["offset"][at])], [*kept, "sequence_id", "offset"])
 
-    order = Window.partitionBy("length", "_share").orderBy("doc_id", "piece", "ids_crc32")
-    ranked = shared.withColumn("_rank", F.row_number().over(order).cast("bigint"))
+    order = Window.partitionBy("length", "__share").orderBy("doc_id", "piece", "ids_crc32")
+    ranked = shared.withColumn("__rank", F.row_number().over(order).cast("bigint"))
     schema = ", ".join(f"`{n}` {t}" for n, t in cut.dtypes) + ", sequence_id bigint, offset bigint"
     return ranked.mapInArrow(run, schema)
 

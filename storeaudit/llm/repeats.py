@@ -265,25 +265,25 @@ def repeated_runs(texts: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``_spans``: (first byte, end) of repeated strings in its text, null if there are none."""
-    texts = docs.select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), F.col("text").cast("binary").alias("text"))
+    """``docs`` with a column ``__repeated_spans``: (first byte, end) of repeated strings in its text, null if there are none."""
+    texts = docs.select(F.col("doc_id").alias("__repeated_doc"), F.xxhash64("text").alias("__repeated_text"), F.col("text").cast("binary").alias("text"))
     repeated, shared = repeated_runs(texts)
     sent = docs.sparkSession.sparkContext.broadcast(shared)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, row, start, size, least, run, _ in text_runs(batches):
             at = marked(sent.value, least)
-            rows = batch.select(["_doc", "_text"]).take(pa.array(row[at]))
+            rows = batch.select(["__repeated_doc", "__repeated_text"]).take(pa.array(row[at]))
             yield pa.record_batch([*rows.columns, *(pa.array(x[at]) for x in (start, size, least, run))],
-                                  ["_doc", "_text", "start", "size", "least", "run"])
+                                  ["__repeated_doc", "__repeated_text", "start", "size", "least", "run"])
 
-    kind = dict(texts.dtypes)["_doc"]
-    places = texts.mapInArrow(locate, f"_doc {kind}, _text bigint, start bigint, size bigint, least bigint, run bigint")
+    kind = dict(texts.dtypes)["__repeated_doc"]
+    places = texts.mapInArrow(locate, f"__repeated_doc {kind}, __repeated_text bigint, start bigint, size bigint, least bigint, run bigint")
     last = F.coalesce("last", F.col("size") - 1)
-    spans = places.join(repeated, ["least", "run"]).groupBy("_doc", "_text").agg(F.collect_list(F.struct(
-        (F.col("start") + F.col("first")).alias("first"), (F.col("start") + last + LENGTH).alias("end"))).alias("_spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
-    return docs.join(spans, same, "left").drop("_doc", "_text")
+    spans = places.join(repeated, ["least", "run"]).groupBy("__repeated_doc", "__repeated_text").agg(F.collect_list(F.struct(
+        (F.col("start") + F.col("first")).alias("first"), (F.col("start") + last + LENGTH).alias("end"))).alias("__repeated_spans"))
+    same = F.col("doc_id").eqNullSafe(F.col("__repeated_doc")) & (F.xxhash64("text") == F.col("__repeated_text"))
+    return docs.join(spans, same, "left").drop("__repeated_doc", "__repeated_text")
 
 
 def merged_spans(spans: list | None) -> list[tuple[int, int]]:
@@ -312,7 +312,7 @@ def removal_report(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["text"], batch["_spans"]):
+            for text, spans in zip(batch["text"], batch["__repeated_spans"]):
                 text, spans = text.as_py() or b"", merged_spans(spans.as_py())
                 kept = b"".join(kept_parts(text, spans))
                 rows.append((len(text), len(text) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
@@ -346,8 +346,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             whole.append((first, max(first, end)))
         return b"".join(kept_parts(raw, whole)).decode()
 
-    return with_repeats(docs).withColumn("text", cut("text", "_spans")).filter(
-        F.col("_spans").isNull() | (F.trim("text") != "")).select(docs.columns)
+    return with_repeats(docs).withColumn("text", cut("text", "__repeated_spans")).filter(
+        F.col("__repeated_spans").isNull() | (F.trim("text") != "")).select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

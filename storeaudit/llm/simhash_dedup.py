@@ -181,9 +181,9 @@ def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     chosen = prints.join(codes.select("fingerprint", "root"), "fingerprint").groupBy("root").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("one")).select(
         F.col("one.doc_id").alias("_doc"), F.col("one.text_hash").alias("_text"))
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    same = hashed["doc_id"].eqNullSafe(chosen["_doc"]) & (hashed["_hash"] == chosen["_text"])
-    return hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    hashed = docs.withColumn("__text_hash", F.xxhash64("text"))
+    same = hashed["doc_id"].eqNullSafe(chosen["_doc"]) & (hashed["__text_hash"] == chosen["_text"])
+    return hashed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "__text_hash"]).drop("__text_hash")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -139,14 +139,14 @@ def grown(tree: SuffixTree, texts: DataFrame, counts: np.ndarray, total: int) ->
         wanted.sort()
         keys = np.array([(node << 32) + word for node, word, _, _ in wanted])
         trial = SuffixTree(tree.base, *merged_keys(tree, keys, len(tree.left)), tree.following, tree.chances, tree.left)
-        sent, new = texts.sparkSession.sparkContext.broadcast(trial), len(tree.left)
+        new = len(tree.left)
 
-        def run(batches: Iterator[pa.RecordBatch], sent=sent, new=new) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch], trial=trial, new=new) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, place, _ = flat(batch["ids"])
                 if not len(ids):
                     continue
-                for node in sent.value.states(ids, place):
+                for node in trial.states(ids, place):
                     seen = (node >= new) & (ids > 0) & (ids <= common)
                     pairs, n = np.unique((node[seen] << 32) + ids[seen], return_counts=True)
                     yield pa.record_batch({"pair": pairs, "n": n})
@@ -210,7 +210,6 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     probability by word counts plus one) and score (by the suffix tree) to all columns
     but text.  A null text counts as empty: its end token is scored.
     """
-    spark = docs.sparkSession
     texts = docs.withColumn("text", F.col("text").cast("binary"))
     counts = written(word_counts(texts.filter(learns)), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -218,35 +217,33 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     n = np.append(0, often["n"].to_numpy(np.int64))
     words = often["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    ids = written(numbered(texts.withColumn("_learns", learns).withColumn("_row", F.monotonically_increasing_id()),
+    ids = written(numbered(texts.withColumn("__learns", learns).withColumn("__row", F.monotonically_increasing_id()),
                            words[order], order + 1), "numbered-texts")
     base = (n + 1) / (total + distinct + 1)
     base[0] = 1  # the plain probability of other words comes from the table of counts
     none = np.zeros(0, np.int64)
-    tree = grown(SuffixTree(base, none, none, none, np.zeros(0), np.ones(1)), ids.filter("_learns"), n, total)
-    sent = spark.sparkContext.broadcast(tree)
-    kept = [c for c in ids.columns if c not in ("_learns", "ids", "others")]
+    tree = grown(SuffixTree(base, none, none, none, np.zeros(0), np.ones(1)), ids.filter("__learns"), n, total)
+    kept = [c for c in ids.columns if c not in ("__learns", "ids", "others")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = sent.value
         for batch in batches:
             words, place, starts = flat(batch["ids"])
             sums = [np.append(0, np.cumsum(x))[starts] for x in (
                 tree.log_chances(words, place), np.log10(tree.base[words]), words > 0)]
             yield pa.record_batch([*(batch[c] for c in kept), pa.array(np.diff(starts).astype(np.int64)),
-                                   *(pa.array(np.diff(x)) for x in sums)], [*kept, "n_tokens", "_score", "_base", "_known"])
+                                   *(pa.array(np.diff(x)) for x in sums)], [*kept, "n_tokens", "__score", "__base", "__known"])
 
     types = ", ".join(f"`{c}` {t}" for c, t in ids.select(kept).dtypes)
     scored = ids.select(*kept, "ids").mapInArrow(
-        run, f"{types}, n_tokens bigint, _score double, _base double, _known bigint")
-    others = ids.select("_row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("_row").agg(
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))).alias("_other"),
-        F.count("n").alias("_seen"))
-    other = F.coalesce("_other", F.lit(0.0))
-    return scored.join(others, "_row", "left").select(
-        *[c for c in kept if c != "_row"], "n_tokens", (F.col("_known") + F.coalesce("_seen", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("_base") + other).alias("base_score"),
-        (F.col("_score") + other).alias("score"))
+        run, f"{types}, n_tokens bigint, __score double, __base double, __known bigint")
+    others = ids.select("__row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("__row").agg(
+        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))).alias("__other"),
+        F.count("n").alias("__seen"))
+    other = F.coalesce("__other", F.lit(0.0))
+    return scored.join(others, "__row", "left").select(
+        *[c for c in kept if c != "__row"], "n_tokens", (F.col("__known") + F.coalesce("__seen", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("__base") + other).alias("base_score"),
+        (F.col("__score") + other).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:

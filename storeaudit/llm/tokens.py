@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from itertools import islice
 
 import numpy as np
 
@@ -16,10 +17,11 @@ class WordEncoder:
 
     Blank-separated words are encoded independently of each other by vocabularies
     that drop white space, so a text's ids are those of its words in order.  At most
-    ``most_words`` words are remembered.
+    ``most_words`` words are remembered, in the dictionaries of ``memory`` if given: a
+    broadcast one lives as long as its worker process, so later tasks start with it.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, memory: dict | None = None, most_words: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -30,8 +32,9 @@ class WordEncoder:
         self.lower = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.splits_stops = splitter is not None and len(splitter.pre_tokenize_str("a.")) == 2
         self.most_words = most_words
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        memory = {} if memory is None else memory
+        self.words: dict[str, bytes] = memory.setdefault((path, "words"), {})
+        self.parts: dict[str, bytes] = memory.setdefault((path, "parts"), {})
 
     def _parts(self, word: str) -> tuple[str, ...]:
         if "<|" in word:  # may hold one of the vocabulary's special strings
@@ -53,8 +56,12 @@ class WordEncoder:
         words = text.replace("\n", " ").split(" ")
         new = [w for w in set(words) if w not in self.words]
         if new:
-            if len(self.words) + len(new) > self.most_words:
-                self.words, self.parts, new = {}, {}, list(set(words))
+            most = self.most_words
+            if len(self.words) + len(new) > most:
+                for known in (self.words, self.parts):  # the first words met are the frequent ones
+                    for word in list(islice(known, most // 2, None)):
+                        del known[word]
+                new = [w for w in set(words) if w not in self.words]
             split = {w: self._parts(w) for w in new}
             unseen = list({p for parts in split.values() for p in parts if p not in self.parts})
             for at in range(0, len(unseen), 20_000):
