@@ -29,7 +29,8 @@ DEPTH = 3                     # words in a context, at most
 DIVERGENCE = 0.02             # gain in nats per word that keeps a context
 DISCOUNT = 0.5                # taken off every stored count and left to the shorter context
 END = xxhash.xxh64_intdigest(b"\n")  # the token that closes a text; no word holds a line feed
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 1_000_000
+BATCH_ROWS = 1_000            # numbered texts worked on together
 
 
 def text_tokens(text: bytes) -> list[int]:
@@ -120,6 +121,12 @@ class SuffixTree:
         return np.log10(chance)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All values of a list column, each one's place in its list, and where the lists start."""
     starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
@@ -142,7 +149,7 @@ def grown(tree: SuffixTree, texts: DataFrame, counts: np.ndarray, total: int) ->
         new = len(tree.left)
 
         def run(batches: Iterator[pa.RecordBatch], trial=trial, new=new) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 ids, place, _ = flat(batch["ids"])
                 if not len(ids):
                     continue
@@ -226,7 +233,7 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     kept = [c for c in ids.columns if c not in ("__learns", "ids", "others")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             words, place, starts = flat(batch["ids"])
             sums = [np.append(0, np.cumsum(x))[starts] for x in (
                 tree.log_chances(words, place), np.log10(tree.base[words]), words > 0)]
