@@ -18,38 +18,41 @@ _INTEGRAL = "BIGINT"
 
 # JSON white space (space, tab, line feed, carriage return) around a value.
 _JSON_SPACE = " \t\n\r"
-# First character of an object, array and string value, with the one that closes it.
-_CLOSING = {"{": "}", "[": "]", '"': '"'}
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _enclosed(text: Column) -> tuple[Column, Column]:
+    """The text parsed as the first element of ``[text,0]``, and whether it is one whole JSON value.
+
+    The parser ignores what follows a complete value, so ``{"a":1} x`` would pass on its
+    own.  Enclosed, trailing text leaves no array of exactly two elements ending in 0.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = (F.try_variant_get(both, "$[1]", "string") == "0") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return both, F.coalesce(whole, F.lit(False))
+
+
 def parse(text: str | Column) -> Column:
-    """VARIANT of a JSON text, NULL when the text is NULL or not JSON."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of a JSON text, NULL when the text is NULL or not one JSON value."""
+    both, whole = _enclosed(_col(text))
+    return F.when(whole, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def payload_status(text: str | Column) -> Column:
     """NULL for a NULL or object payload, else 'malformed' or 'not_object'.
 
-    The top-level type of a value that parses is told by its first character, so
-    no schema of a multi-KB document is built.  Text after the first complete JSON
-    value (``{"a":1} x``), which the parser accepts, is malformed too: an object,
-    array or string must end with its own closing character.
+    The top-level type of a valid value is told by its first character, so no schema of
+    a multi-KB document is built.
     """
     t = _col(text)
-    v = parse(t)
-    bare = F.btrim(t, F.lit(_JSON_SPACE))
-    first, last = F.substring(bare, 1, 1), F.substring(bare, -1, 1)
-    closed = F.lit(True)
-    for opener, closer in reversed(list(_CLOSING.items())):
-        closed = F.when(first == opener, last == closer).otherwise(closed)
+    _, whole = _enclosed(t)
     return (
         F.when(t.isNull(), F.lit(None).cast("string"))
-        .when(v.isNull() | ~closed, F.lit("malformed"))
-        .when(first != "{", F.lit("not_object"))
+        .when(~whole, F.lit("malformed"))
+        .when(F.substring(F.btrim(t, F.lit(_JSON_SPACE)), 1, 1) != "{", F.lit("not_object"))
     )
 
 
@@ -59,11 +62,6 @@ def parse_object(text: str | Column) -> Column:
     return F.when(payload_status(t).isNull() & t.isNotNull(), parse(t))
 
 
-def object_text(text: str | Column) -> Column:
-    """The payload re-serialised as JSON when it is an object, else NULL."""
-    return F.to_json(parse_object(text))
-
-
 def field(variant: Column, path: str, dtype: str = "string") -> Column:
     return F.try_variant_get(variant, path, dtype)
 

@@ -37,7 +37,12 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def is_change_sample() -> Column:
     """Exactly 13 fields with an integer 11th field (FGC)."""
-    return (F.size("_fields") == 13) & _f(10).rlike(_INT)
+    return (F.size("_fields") == 13) & _whole(10)
+
+
+def _whole(i: int) -> Column:
+    """Field ``i`` is an integer that fits a bigint."""
+    return _f(i).rlike(_INT) & _f(i).try_cast("bigint").isNotNull()
 
 
 def sample_time() -> Column:
@@ -52,7 +57,7 @@ def is_full_sample() -> Column:
     """A complete sample: 13 fields, a valid time, decimal counters, integer YGC and FGC."""
     ok = (F.size("_fields") == 13) & sample_time().isNotNull()
     for i, name in enumerate(FIELDS[2:], start=2):
-        ok = ok & _f(i).rlike(_INT if name in INTEGER_FIELDS else _DEC)
+        ok = ok & (_whole(i) if name in INTEGER_FIELDS else _f(i).rlike(_DEC))
     return ok
 
 
@@ -60,7 +65,7 @@ def typed_sample() -> list[Column]:
     """Typed columns ts, uptime, s0 .. gct of a complete sample."""
     out = [sample_time().alias("ts")]
     for i, name in enumerate(FIELDS[2:], start=2):
-        out.append(_f(i).cast("bigint" if name in INTEGER_FIELDS else "double").alias(name))
+        out.append(_f(i).try_cast("bigint" if name in INTEGER_FIELDS else "double").alias(name))
     return out
 
 

@@ -6,7 +6,8 @@ core.  Here the rows are range-partitioned on (group, key) instead - the sampled
 range bounds split a hot group across many tasks - and each row's number is its
 position inside its partition plus the number of rows of its group in earlier
 partitions.  Those offsets come from a table with one row per (group, partition),
-at most groups + partitions rows, joined back without another shuffle of the data.
+at most groups + partitions rows.  The partitioned rows are written once, so that
+the offsets and the result are taken from the same partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeaudit.session import written_once
+
 
 def sequence_rows(df: DataFrame, by: list[str], order: str | list[str], seq_col: str = "seq") -> DataFrame:
     """Add ``seq_col``: 1..n per group of ``by`` in ascending (binary) order of ``order``.
@@ -23,9 +26,9 @@ def sequence_rows(df: DataFrame, by: list[str], order: str | list[str], seq_col:
     is one group, still numbered by many tasks.
     """
     keys = [*by, *([order] if isinstance(order, str) else order)]
-    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranged = written_once(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_pos", F.monotonically_increasing_id()), "sequence")
     groups = [f"_g{i}" for i in range(len(by))]
     stats = (ranged.groupBy(*[F.col(c).alias(g) for c, g in zip(by, groups)], F.col("_pid").alias("_sp"))
              .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")))

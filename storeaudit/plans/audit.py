@@ -346,34 +346,22 @@ p AS (SELECT i.version - m.updated AS lag, m.tenant, m.family FROM master m
 SELECT tenant, family, count(*) AS pairs, count(*) FILTER (WHERE lag <> 0) AS mismatched,
   count(*) FILTER (WHERE lag > 0) AS ahead, max(abs(lag)) AS max_abs_lag FROM p GROUP BY ALL"""
 
-# Relative standard deviation of the distinct-count sketch; keeps the error well under 5%.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the hashes a distinct-count sketch keeps; its error is about 1%.
+SKETCH_LOG_ENTRIES = 14
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10000
 
 
-# Groups the sketch puts below this many ids are counted exactly: there a single
-# hash collision is already a sizeable relative error.
-EXACT_BELOW = 10000
-
-
 def approx_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct record ids per tenant index and family, for sizing rebuilds.
 
     Every group is sketched in one pass (partial aggregates, a small shuffle).
-    Groups the sketch puts below ``EXACT_BELOW`` are then counted exactly, so
-    only their rows are deduplicated; above it the sketch's error stays far below
-    5%.
     """
     docs = Store(spark, root).index_docs.filter(F.col("index_name").startswith(f"{X.DEFAULT_PREFIX}_"))
     ids = docs.select(X.strip_prefix("index_name").alias("tenant"), X.family_of_type("doc_type").alias("family"),
                       "doc_id")
-    est = ids.groupBy("tenant", "family").agg(F.approx_count_distinct("doc_id", DISTINCT_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("tenant", "family")
-    exact = (ids.join(small, ["tenant", "family"], "left_semi").groupBy("tenant", "family")
-             .agg(F.count_distinct("doc_id").alias("_exact")))
-    return (est.join(exact, ["tenant", "family"], "left")
-            .select("tenant", "family", F.coalesce("_exact", "_est").cast("bigint").alias("distinct_ids")))
+    sketch = F.theta_sketch_agg("doc_id", SKETCH_LOG_ENTRIES)
+    return ids.groupBy("tenant", "family").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("distinct_ids"))
 
 
 def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:

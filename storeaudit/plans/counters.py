@@ -58,7 +58,7 @@ def change_samples(lines: DataFrame) -> DataFrame:
     """Lines that count for change detection: 13 fields with an integer FGC."""
     keep = [c for c in ("_bucket",) if c in lines.columns]
     return lines.filter(C.is_change_sample()).select(
-        "source", "line_no", "line", C.sample_time().alias("ts"), F.get(F.col("_fields"), 10).cast("bigint").alias("fgc"),
+        "source", "line_no", "line", C.sample_time().alias("ts"), F.get(F.col("_fields"), 10).try_cast("bigint").alias("fgc"),
         *keep)
 
 

@@ -14,7 +14,7 @@ from storeaudit.operators.records import distinct_hits
 from storeaudit.operators.sequencing import sequence_rows
 from storeaudit.plans.common_sql import OWNER_KEY_EXPR
 from storeaudit.plans.counts import scope_tenants
-from storeaudit.session import work_dir
+from storeaudit.session import require_none, work_dir
 from storeaudit.sinks.index import load_index, write_bulk_lines
 from storeaudit.sinks.tables import replace_tenants
 from storeaudit.sources.tables import Store
@@ -193,10 +193,9 @@ def rebuild_into(store: Store, target: str, prefix: str = X.DEFAULT_PREFIX,
                 .unionByName(m["dav"].select("tenant", F.lit("dav").alias("family")))
                 .groupBy("tenant", "family").agg(F.count(F.lit(1)).alias("source")))
     got = written.groupBy("tenant", "family").agg(F.count(F.lit(1)).alias("copy"))
-    bad = (expected.join(got, ["tenant", "family"], "full_outer")
-           .filter(~F.coalesce("source", F.lit(0)).eqNullSafe(F.coalesce("copy", F.lit(0)))).limit(5).collect())
-    if bad:
-        raise CountMismatchError(f"rebuilt document counts differ from the master: {bad}")
+    require_none(expected.join(got, ["tenant", "family"], "full_outer")
+                 .filter(~F.coalesce("source", F.lit(0)).eqNullSafe(F.coalesce("copy", F.lit(0)))),
+                 "count-mismatches", CountMismatchError, "rebuilt document counts differ from the master")
     return written.select("index_name", "doc_type", "doc_id", "routing", "u", "p", "body")
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs regardless of cluster sizing.
 REQUIRED_CONF = {
@@ -78,3 +78,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once into a fresh work folder and read back, so that every later use sees the same rows."""
+    path = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def require_none(rows: DataFrame, name: str, error: type[Exception], message: str) -> None:
+    """Raise ``error`` if ``rows`` has any; all of them are written to a work folder that the message names."""
+    path = f"{work_dir(rows.sparkSession, name)}/rows"
+    rows.write.parquet(path)
+    count = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+    if count:
+        raise error(f"{message}: {count} listed in {path}")

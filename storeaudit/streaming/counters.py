@@ -51,7 +51,7 @@ class CounterChangeState:
             keep = keep & C.sample_time().isNotNull()
         return parsed.filter(keep).select(
             "source", "line_no", "line", C.sample_time().alias("ts"),
-            F.get(F.col("_fields"), 10).cast("bigint").alias("fgc"),
+            F.get(F.col("_fields"), 10).try_cast("bigint").alias("fgc"),
             F.floor(F.col("line_no") / self.bucket).cast("bigint").alias("bucket"))
 
     def stored(self) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from storeaudit.functions import json as J
 from storeaudit.operators import counters as C
 from storeaudit.operators.sequencing import sequence_rows
 from storeaudit.plans import audit, counters, streams
@@ -125,3 +126,36 @@ def test_lag_quantiles_are_values_of_near_rank(spark):
             ranks = [k for k, x in enumerate(values) if x == v]
             target = q * n
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_sequence_rows_keeps_every_row_of_a_wide_table_at_any_partition_count(spark):
+    rows = spark.range(60_000).select(F.pmod(F.xxhash64("id"), F.lit(3)).alias("grp"), F.sha2(F.col("id").cast("string"), 256).alias("key"),
+                                      F.repeat(F.lit("x"), 50).alias("payload"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    want = rows.select("grp", "key", F.row_number().over(Window.partitionBy("grp").orderBy("key")).cast("bigint").alias("seq"))
+    try:
+        for partitions, merged in ((4, "true"), (16, "false"), (200, "true")):
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+            got = sequence_rows(rows, ["grp"], "key").select("grp", "key", "seq")
+            assert got.count() == 60_000 and got.exceptAll(want).count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_text_after_a_json_value_is_malformed(spark):
+    texts = ['{"a":1}', '{"a":1} {"b":2}', '{"a":1} x}', "1 2", "1", "null", "[1]", "", "{broken", "1],[0", '{"u":5} x', ' {"u":5} ', None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(J.payload_status("t"), J.index_version(J.parse("t"))).collect()]
+    bad = ("malformed", None)
+    assert got == [(None, None), bad, bad, bad, ("not_object", None), ("not_object", None), ("not_object", None), bad, bad, bad, bad,
+                   (None, 5), (None, None)]
+
+
+def test_oversized_counters_are_left_out(spark):
+    line = "2025/01/01 00:00:00 1 2 3 4 5 6 7 8 {} 10 11"  # made-up sample
+    rows = C.with_fields(spark.createDataFrame([("a", 1, line.format("9" * 30)), ("a", 2, line.format("12"))],
+                                               "source string, line_no bigint, line string"))
+    assert [r["line_no"] for r in rows.filter(C.is_change_sample()).collect()] == [2]
+    assert [r["fgc"] for r in rows.filter(C.is_full_sample()).select(*C.typed_sample()).collect()] == [12]
