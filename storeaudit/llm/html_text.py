@@ -190,8 +190,14 @@ def labelled(page: Page) -> tuple[np.ndarray, np.ndarray]:
 def learn(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> BoostedTrees | None:
     """Trees fitted on at most ``sample_pages`` pages with a marked article; None when no page has one."""
     html = F.col("html")
-    sample = (pages.filter((F.octet_length(html) <= SAMPLE_BYTES) & html.rlike(r"(?i)<(article|main)\b"))
-              .orderBy(F.xxhash64(html), html).limit(sample_pages).select(html).toPandas()["html"])
+    marked = pages.filter((F.octet_length(html) <= SAMPLE_BYTES) & html.rlike(r"(?i)<(article|main)\b")).select(
+        html, F.xxhash64(html).alias("hash"))
+    # the smallest hashes are found first, so that only the sampled pages themselves reach the driver
+    last = marked.select("hash").distinct().orderBy("hash").limit(sample_pages).agg(F.max("hash")).first()[0]
+    if last is None:
+        return None
+    sample = (marked.filter(F.col("hash") <= last).groupBy("hash").agg(F.first(html).alias("html"))
+              .toPandas().sort_values("hash")["html"])
     draw, rows, main = np.random.default_rng(11), [], []
     for html in sample:
         for text in [html, *(altered(html, draw) for _ in range(COPIES))]:
