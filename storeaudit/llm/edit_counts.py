@@ -49,8 +49,10 @@ class TokenTree:
         self.size = 1 << (len(self.leaves) - 1).bit_length()
         self.sums = np.zeros((2 * self.size, 2), np.int64)
         self.sums[self.size:self.size + len(self.leaves)] = np.column_stack([[len(x) for x in self.leaves], leaf_tokens])
-        for node in range(self.size - 1, 0, -1):
-            self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
+        level = self.size
+        while level > 1:
+            self.sums[level // 2:level] = self.sums[level:2 * level].reshape(-1, 2, 2).sum(axis=1)
+            level //= 2
 
     def _count(self, text: str) -> int:
         self.encoded_chars += len(text)
@@ -107,7 +109,6 @@ class TokenTree:
 def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with n_tokens and the leaves of its token tree (leaf_chars, leaf_tokens); a null text counts as empty."""
     kept = [c for c in docs.columns if c not in ("n_tokens", "leaf_chars", "leaf_tokens")]
-
     memory = docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
