@@ -11,8 +11,6 @@ DEFAULT_PREFIX = "u0"
 ADMIN_SUFFIX = "ad"
 # Routing key of cell documents (and of domain entities) in the index.
 CELL_ROUTING_KEY = "pcsCell"
-# Index document types that name their own family; every other type is an entity.
-FAMILY_OF_TYPE = {"Cell": "cell", "link": "link", "dav": "dav"}
 # Node type of a WebDAV file, the only node kind with bytes in the blob tree.
 FILE_NODE_TYPE = "dav.file"
 # Table names a deletion request may carry, with the family each one erases.

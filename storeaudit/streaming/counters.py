@@ -4,12 +4,12 @@ State lives in tables under a work folder rather than in one state row per proce
 
 * ``samples``  - every sample seen, appended per micro-batch, partitioned by line
   bucket so a batch reads back only the buckets it needs;
-* ``buckets``  - per batch, one row per (process, bucket) it wrote with the highest
-  line number: the small table that says which buckets exist and how far each
-  process has got, so no batch scans all samples to learn that;
+* ``buckets``  - per batch, one row per (process, bucket) it wrote: the small table
+  that says which buckets exist, so no batch scans all samples to learn that;
 * ``changes``  - change rows recomputed per (process, line bucket) by a batch;
 * ``covered``  - the (process, bucket) pairs each batch recomputed;
-* ``late``     - rows that arrived below the highest line already seen, per process.
+* ``late``     - per batch and process, the highest line that has arrived and the number
+  of rows that arrived below a line already seen, in earlier batches or in the same one.
 
 A micro-batch recomputes only the buckets its rows fall in, plus the next
 non-empty bucket of the process (whose first sample's predecessor may have
@@ -21,18 +21,43 @@ the final result equals batch detection whatever the arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeaudit.operators import counters as C
+from storeaudit.session import written_once
 from storeaudit.streaming.incremental import read_batches, write_batch
 
 SAMPLE_SCHEMA = "source string, line_no bigint, line string, ts timestamp_ntz, fgc bigint, bucket bigint, batch bigint"
 CHANGE_SCHEMA = ("source string, line_no bigint, ts timestamp_ntz, fgc bigint, prev_line_no bigint, "
                  "prev_fgc bigint, bucket bigint, batch bigint")
 COVER_SCHEMA = "source string, bucket bigint, batch bigint"
-BUCKET_SCHEMA = "source string, bucket bigint, high bigint, batch bigint"
-LATE_SCHEMA = "source string, late_rows bigint, batch bigint"
+BUCKET_SCHEMA = "source string, bucket bigint, batch bigint"
+LATE_SCHEMA = "source string, late_rows bigint, high bigint, batch bigint"
+# Rows of one file whose running maximum one task works out; a file's stretches are joined by their maxima.
+STRETCH = 100_000
+
+
+def late_counts(rows: DataFrame, seen: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """Per process: rows that arrived below a line already seen, and the highest line so far.
+
+    ``rows`` holds source, line_no, _file and _row (arrival order); ``seen`` the highest line
+    (source, high) of earlier batches.  Rows without a process or line number have no place
+    in a log and do not count.  A running maximum is kept per stretch of a file and started
+    from the maxima of the stretches before it, so one busy process is spread over many tasks.
+    """
+    part = ["source", "_file", "_part"]
+    rows = (rows.filter(F.col("source").isNotNull() & F.col("line_no").isNotNull())
+            .withColumn("_part", F.floor(F.col("_row") / stretch)))
+    earlier = Window.partitionBy("source").orderBy("_file", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    start = (rows.groupBy(*part).agg(F.max("line_no").alias("_top"))
+             .join(seen, "source", "left")
+             .select(*part, F.greatest(F.max("_top").over(earlier), "high").alias("_start"), "high"))
+    before = Window.partitionBy(*part).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (rows.withColumn("_before", F.max("line_no").over(before)).join(start, part)
+              .withColumn("_before", F.greatest("_before", "_start")))
+    return placed.groupBy("source").agg(F.count_if(F.col("line_no") < F.col("_before")).alias("late_rows"),
+                                        F.greatest(F.max("line_no"), F.max("high")).alias("high"))
 
 
 class CounterChangeState:
@@ -60,20 +85,19 @@ class CounterChangeState:
                 .dropDuplicates(["source", "line_no"]))
 
     def bucket_index(self) -> DataFrame:
-        """(source, bucket, high) of every stored bucket: one row per bucket and batch."""
+        """(source, bucket) of every stored bucket: one row per bucket and batch."""
         return read_batches(self.spark, f"{self.work}/buckets", BUCKET_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         new = self._samples(batch).persist()
-        index = self.bucket_index().select("source", "bucket", "high")
-        high = index.groupBy("source").agg(F.max("high").alias("_high"))
-        late = (new.join(high, "source").filter(F.col("line_no") < F.col("_high"))
-                .groupBy("source").agg(F.count(F.lit(1)).alias("late_rows")))
+        # A replayed batch must not meet its own rows as if they had come before.
+        seen = (read_batches(self.spark, f"{self.work}/late", LATE_SCHEMA).filter(F.col("batch") < batch_id)
+                .groupBy("source").agg(F.max("high").alias("high")))
+        late = written_once(late_counts(batch, seen), "late-rows")
         write_batch(late, f"{self.work}/late", batch_id)
         (new.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
          .partitionBy("bucket").parquet(f"{self.work}/samples/batch={batch_id}"))
-        write_batch(new.groupBy("source", "bucket").agg(F.max("line_no").alias("high")),
-                    f"{self.work}/buckets", batch_id)
+        write_batch(new.select("source", "bucket").distinct(), f"{self.work}/buckets", batch_id)
 
         buckets = self.bucket_index().select("source", F.col("bucket").alias("_b")).distinct()
         touched = new.select("source", "bucket").distinct()
@@ -101,7 +125,20 @@ class CounterChangeState:
         found = read_batches(self.spark, f"{self.work}/changes", CHANGE_SCHEMA)
         return found.join(newest, ["source", "bucket", "batch"], "inner")
 
+    def touched_hours(self, batch_id: int) -> DataFrame:
+        """(source, window_start) whose count the batch may have changed.
+
+        These are the hours of every change ever found in the buckets it recomputed, so an
+        hour that lost its last change is among them.
+        """
+        covered = (read_batches(self.spark, f"{self.work}/covered", COVER_SCHEMA)
+                   .filter(F.col("batch") == batch_id).select("source", "bucket"))
+        found = read_batches(self.spark, f"{self.work}/changes", CHANGE_SCHEMA)
+        return (hourly_changes(found.join(covered, ["source", "bucket"], "left_semi"))
+                .select("source", "window_start"))
+
     def late_rows(self) -> DataFrame:
+        """Rows per process that arrived below a line already seen."""
         late = read_batches(self.spark, f"{self.work}/late", LATE_SCHEMA)
         return late.groupBy("source").agg(F.sum("late_rows").alias("late_rows"))
 
