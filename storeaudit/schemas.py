@@ -78,3 +78,6 @@ TABLES: dict[str, T.StructType] = {
 
 # The four master tables by record family.
 MASTER_TABLES = {"cell": "cell_rows", "entity": "entity_rows", "link": "link_rows", "dav": "dav_nodes"}
+
+# Master table of each record family.
+MASTER_TABLES = {"cell": "cell_rows", "entity": "entity_rows", "link": "link_rows", "dav": "dav_nodes"}
