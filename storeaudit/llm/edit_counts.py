@@ -13,8 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storeaudit.llm.tokens import WordEncoder
 
@@ -106,10 +106,13 @@ class TokenTree:
             self.encoded_chars = done + len(changed)
 
 
-def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` with n_tokens and the leaves of its token tree (leaf_chars, leaf_tokens); a null text counts as empty."""
+def with_token_trees(docs: DataFrame, tokenizer: str, memory: Broadcast | None = None) -> DataFrame:
+    """``docs`` with n_tokens and the leaves of its token tree (leaf_chars, leaf_tokens); a null text counts as empty.
+
+    ``memory`` is a broadcast dictionary for the words met; steps that share one keep them once per worker process.
+    """
     kept = [c for c in docs.columns if c not in ("n_tokens", "leaf_chars", "leaf_tokens")]
-    memory = docs.sparkSession.sparkContext.broadcast({})
+    memory = memory or docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer, memory.value)
@@ -128,7 +131,7 @@ def with_token_trees(docs: DataFrame, tokenizer: str) -> DataFrame:
     return docs.select(kept).mapInArrow(run, f"{types}, n_tokens bigint, leaf_chars array<int>, leaf_tokens array<int>")
 
 
-def edited(docs: DataFrame, tokenizer: str) -> DataFrame:
+def edited(docs: DataFrame, tokenizer: str, memory: Broadcast | None = None) -> DataFrame:
     """Apply the column ``edits`` to texts that have token trees.
 
     ``edits`` is an array of (start, length, text), each meant for the text that the ones
@@ -142,7 +145,7 @@ def edited(docs: DataFrame, tokenizer: str) -> DataFrame:
               ("leaf_chars", pa.list_(pa.int32()), "array<int>"), ("leaf_tokens", pa.list_(pa.int32()), "array<int>"),
               ("old_tokens", pa.int64(), "bigint"), ("encoded_chars", pa.int64(), "bigint")]
 
-    memory = docs.sparkSession.sparkContext.broadcast({})
+    memory = memory or docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer, memory.value)
@@ -167,4 +170,5 @@ def edited(docs: DataFrame, tokenizer: str) -> DataFrame:
 def counts_after_edits(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Token counts before and after the column ``edits`` of (doc_id, text, edits) is applied."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return edited(with_token_trees(docs, tokenizer), tokenizer).select("doc_id", "old_tokens", "n_tokens", "encoded_chars")
+    memory = docs.sparkSession.sparkContext.broadcast({})
+    return edited(with_token_trees(docs, tokenizer, memory), tokenizer, memory).select("doc_id", "old_tokens", "n_tokens", "encoded_chars")
