@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from storeaudit.llm.tokens import WordEncoder
 
 LEAF_CHARS = 128
+WORDS_KEPT = 300_000  # words remembered by a worker process; each core has two, one for either step
 GROWTH = 8  # a leaf that has grown to so many times its size is divided again
 
 
@@ -115,7 +116,7 @@ def with_token_trees(docs: DataFrame, tokenizer: str, memory: Broadcast | None =
     memory = memory or docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer, memory.value)
+        encoder = WordEncoder(tokenizer, memory.value, WORDS_KEPT)
         for batch in batches:
             trees = []
             for text in batch["text"]:
@@ -148,7 +149,7 @@ def edited(docs: DataFrame, tokenizer: str, memory: Broadcast | None = None) ->
     memory = memory or docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer, memory.value)
+        encoder = WordEncoder(tokenizer, memory.value, WORDS_KEPT)
         for batch in batches:
             rows = []
             for text, chars, tokens, edits in zip(*(batch[c] for c in ("text", "leaf_chars", "leaf_tokens", "edits"))):
