@@ -1,18 +1,19 @@
 """Log probability of documents under a probabilistic suffix tree learnt from the corpus.
 
 The tree holds contexts of different lengths.  A longer context is kept only where the
-words after it are distributed clearly otherwise than after its own suffix.  A word is
+words after it are distributed clearly otherwise than after shorter ones.  A word is
 predicted from the longest context in the tree that ends right before it; a share of
 every distribution is left to the shorter context, down to the plain word counts.
 
-Counts of all words stay in a table.  Only what is frequent enough to be bounded in
-number, by shares of the corpus, is sent to tasks: words, contexts and pairs of both.
+Contexts and the words after them are runs of words, known by a hash and kept in tables.
+Every run seen ``LEAST`` times counts, however large the corpus is.  The log probability
+of a text is a sum of one weight for each run in it: frequent runs are looked up in
+memory, all others are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,14 @@ from pyspark.sql import functions as F
 
 from storeaudit.llm.staging import table, written
 
-WORD_SHARE = 1 / 4_000_000    # words at least as frequent get a number (so at most 4 million do)
-CONTEXT_SHARE = 1 / 10_000    # contexts, and words predicted from them, at least as frequent
-PAIR_SHARE = 1 / 1_000_000    # words stored after a context, by occurrences there
+HELD_SHARE = 1 / 4_000_000    # runs at least as frequent are looked up in memory, others joined
+LEAST = 10                    # occurrences of a context, and of a word after it, that are learnt from
 DEPTH = 3                     # words in a context, at most
 DIVERGENCE = 0.02             # gain in nats per word that keeps a context
 DISCOUNT = 0.5                # taken off every stored count and left to the shorter context
 END = xxhash.xxh64_intdigest(b"\n")  # the token that closes a text; no word holds a line feed
 BATCH_TOKENS = 1_000_000
-BATCH_ROWS = 1_000            # numbered texts worked on together
+SIEVE_BITS = 1 << 27
 
 
 def text_tokens(text: bytes) -> list[int]:
@@ -69,145 +69,82 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-def numbered(texts: DataFrame, words: np.ndarray, numbers: np.ndarray) -> DataFrame:
-    """Texts as numbers of frequent words (0: any other) and the hashes of the others; further columns stay."""
-    sent = texts.sparkSession.sparkContext.broadcast((words, numbers))
-    kept = [c for c in texts.columns if c != "text"]
+def joined(runs: np.ndarray) -> np.ndarray:
+    """Hashes of runs one word longer, from those of the runs that end at each position; the first has no meaning."""
+    longer = np.append(runs[:1], runs[:-1]) * np.uint64(0x9E3779B97F4A7C15) + runs
+    longer = (longer ^ (longer >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return longer ^ (longer >> np.uint64(32))
+
+
+def places(starts: np.ndarray) -> np.ndarray:
+    """Each token's place in its text."""
+    return np.arange(starts[-1]) - np.repeat(starts[:-1], np.diff(starts))
+
+
+def sieve(runs: DataFrame) -> np.ndarray:
+    """A bit set for every ``run``.  It spares work only: runs that pass by chance are sorted out by later joins."""
+    found = runs.groupBy(F.expr(f"shiftright(run, 6) & {SIEVE_BITS // 64 - 1}").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(run & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(SIEVE_BITS // 64, np.uint64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    at = (runs >> np.uint64(6)) & np.uint64(SIEVE_BITS // 64 - 1)
+    return (bits[at] >> (runs & np.uint64(63))) & np.uint64(1) > 0
+
+
+def run_counts(texts: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+    """(run, context, ending, n): runs of ``length`` words seen LEAST times, without their last and their first word."""
+    sent = texts.sparkSession.sparkContext.broadcast(sieve(shorter))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, numbers = sent.value
-        for rows, tokens, starts in token_batches(batches):
-            at = find(words, tokens)
-            other = at < 0
-            ids = np.where(other, 0, numbers[at]).astype(np.int32)
-            before = np.append(0, np.cumsum(other))[starts]
-            yield pa.record_batch([*(rows[c] for c in kept), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids),
-                                   pa.ListArray.from_arrays(pa.array(before, pa.int32()), tokens[other].view(np.int64))],
-                                  [*kept, "ids", "others"])
-
-    types = ", ".join(f"`{n}` {t}" for n, t in texts.select(kept).dtypes)
-    return texts.mapInArrow(run, f"{types}, ids array<int>, others array<bigint>")
-
-
-@dataclass
-class SuffixTree:
-    """Contexts as nodes; node 0 is the empty one.  Keys are node * 2**32 + word number."""
-
-    base: np.ndarray            # probability of each numbered word without context
-    children: np.ndarray        # sorted keys (node, word before it)
-    child_nodes: np.ndarray
-    following: np.ndarray       # sorted keys (node, next word)
-    chances: np.ndarray         # their share of the node's occurrences, discounted
-    left: np.ndarray            # per node, the share left to its suffix
-
-    def states(self, ids: np.ndarray, place: np.ndarray) -> Iterator[np.ndarray]:
-        """Node reached by the last 1, 2, ... words before each position, 0 where the tree ends."""
-        node = np.zeros(len(ids), np.int64)
-        for depth in range(1, DEPTH + 1):
-            before = np.concatenate([np.zeros(min(depth, len(ids)), np.int64), ids[:-depth]])
-            at = find(self.children, (node << 32) + before)
-            reached = (at >= 0) & (place >= depth) & (before > 0) & ((node > 0) | (depth == 1))
-            node = np.where(reached, self.child_nodes[at] if len(self.child_nodes) else 0, 0)
-            yield node
-
-    def log_chances(self, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability; for unnumbered words without their own plain probability."""
-        chance = self.base[ids]
-        for node in self.states(ids, place):
-            inside = np.flatnonzero(node)
-            at = find(self.following, (node[inside] << 32) + ids[inside])
-            own = np.where(at >= 0, self.chances[at], 0) if len(self.chances) else 0
-            chance[inside] = own + self.left[node[inside]] * chance[inside]
-        return np.log10(chance)
-
-
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, BATCH_ROWS):
-            yield batch.slice(at, BATCH_ROWS)
-
-
-def flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All values of a list column, each one's place in its list, and where the lists start."""
-    starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    ids = lists.flatten().to_numpy().astype(np.int64)
-    return ids, np.arange(len(ids)) - np.repeat(starts[:-1], np.diff(starts)), starts
-
-
-def grown(tree: SuffixTree, texts: DataFrame, counts: np.ndarray, total: int) -> SuffixTree:
-    """Add contexts level by level, with the distributions that pass the divergence test."""
-    common = int(np.searchsorted(-counts[1:], -total * CONTEXT_SHARE, side="right"))  # words 1..common are
-    # candidates: (suffix node, word before it, occurrences, words of the context)
-    wanted = [(0, word, int(counts[word]), (word,)) for word in range(1, common + 1)]
-    nodes: dict[tuple[int, ...], int] = {(): 0}
-    for _ in range(DEPTH):
-        if not wanted:
-            break
-        wanted.sort()
-        keys = np.array([(node << 32) + word for node, word, _, _ in wanted])
-        trial = SuffixTree(tree.base, *merged_keys(tree, keys, len(tree.left)), tree.following, tree.chances, tree.left)
-        new = len(tree.left)
-
-        def run(batches: Iterator[pa.RecordBatch], trial=trial, new=new) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                ids, place, _ = flat(batch["ids"])
-                if not len(ids):
-                    continue
-                for node in trial.states(ids, place):
-                    seen = (node >= new) & (ids > 0) & (ids <= common)
-                    pairs, n = np.unique((node[seen] << 32) + ids[seen], return_counts=True)
-                    yield pa.record_batch({"pair": pairs, "n": n})
-
-        least = max(2, total * PAIR_SHARE)
-        found = (texts.select("ids").mapInArrow(run, "pair bigint, n bigint").groupBy("pair")
-                 .agg(F.sum("n").alias("n")).filter(F.col("n") >= least).orderBy("pair").toPandas())
-        pair, n = found["pair"].to_numpy(np.int64), found["n"].to_numpy(float)
-        candidate, word = (pair >> 32) - new, pair & 0xFFFFFFFF
-        size = np.array([c for _, _, c, _ in wanted], float)
-        suffix = np.array([node for node, _, _, _ in wanted])
-        chance = (n - DISCOUNT) / size[candidate]
-        left = 1 - np.bincount(candidate, chance, len(wanted))
-        shorter = tree.base[word]
-        for depth_nodes in ancestry(suffix, nodes):
-            node = depth_nodes[candidate]
-            at = find(tree.following, (node << 32) + word)
-            own = np.where(at >= 0, tree.chances[at], 0) if len(tree.chances) else 0
-            shorter = np.where(node > 0, own + tree.left[node] * shorter, shorter)
-        full = chance + left[candidate] * shorter
-        gain = np.bincount(candidate, n / size[candidate] * np.log(full / shorter), len(wanted))
-        unseen = 1 - np.bincount(candidate, n / size[candidate], len(wanted))
-        gain += unseen * np.log(left.clip(1e-9))
-        kept = np.flatnonzero(gain >= DIVERGENCE)
-        number = np.full(len(wanted), -1)
-        number[kept] = new + np.arange(len(kept))
-        for k in kept.tolist():
-            nodes[wanted[k][3]] = int(number[k])
-        stays = number[candidate] >= 0
-        children = np.append(tree.children, keys[kept])
-        child_nodes = np.append(tree.child_nodes, number[kept])
-        order = np.argsort(children)
-        tree = SuffixTree(tree.base, children[order], child_nodes[order],
-                          np.append(tree.following, (number[candidate[stays]] << 32) + word[stays]),
-                          np.append(tree.chances, chance[stays]), np.append(tree.left, left[kept]))
-        # a context followed often enough by a word gives a longer context, if its own suffix is in the tree
-        often = n >= total * CONTEXT_SHARE
-        longer = [(wanted[c][3] + (w,), int(k)) for c, w, k in zip(candidate[often], word[often].tolist(), n[often])]
-        wanted = [(nodes[s[1:]], s[0], k, s) for s, k in longer if s[1:] in nodes]
-    return tree
-
-
-def merged_keys(tree: SuffixTree, keys: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tree's child table with ``keys`` added as nodes from ``first`` on."""
-    both = np.append(tree.children, keys)
-    order = np.argsort(both)
-    return both[order], np.append(tree.child_nodes, first + np.arange(len(keys)))[order]
-
-
-def ancestry(suffix: np.ndarray, nodes: dict[tuple[int, ...], int]) -> list[np.ndarray]:
-    """For each node, the nodes of its own suffixes from the shortest to itself, 0 where there are fewer."""
-    words = {node: context for context, node in nodes.items()}
-    paths = [[nodes[words[s][-d:]] for d in range(1, len(words[s]) + 1)] for s in suffix.tolist()]
-    return [np.array([p[d] if d < len(p) else 0 for p in paths]) for d in range(max(map(len, paths)))]
+        for _, runs, starts in token_batches(batches):
+            for _ in range(length - 2):
+                runs = joined(runs)
+            frequent = passes(sent.value, runs)
+            ends = np.flatnonzero(frequent[1:] & frequent[:-1] & (places(starts)[1:] >= length - 1)) + 1
+            found, first, n = np.unique(joined(runs)[ends], return_index=True, return_counts=True)
+            ends = ends[first]
+            yield pa.record_batch({"run": found.view(np.int64), "context": runs[ends - 1].view(np.int64),
+                                   "ending": runs[ends].view(np.int64), "n": n})
+
+    return (texts.select("text").mapInArrow(run, "run bigint, context bigint, ending bigint, n bigint")
+            .groupBy("run").agg(F.min("context").alias("context"), F.min("ending").alias("ending"), F.sum("n").alias("n"))
+            .filter(F.col("n") >= LEAST))
+
+
+def learnt(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(run, n, weight): what each run adds to the log10 probability of a text, beside the plain word counts.
+
+    ``words`` holds run, n and chance.  A kept context adds the share it leaves to shorter
+    ones, and a word stored after it the difference of its own chance to that.
+    """
+    known, weights = words, []
+    for length in range(2, DEPTH + 2):
+        runs = written(run_counts(texts, length, known), f"runs-of-{length}")
+        sizes = known.select(F.col("run").alias("context"), F.col("n").alias("size"))
+        contexts = runs.groupBy("context").agg(F.sum("n").alias("seen"), F.sum(F.col("n") - DISCOUNT).alias("own")).join(
+            sizes, "context").select("context", "size", (1 - F.col("own") / F.col("size")).alias("left"),
+                                     (1 - F.col("seen") / F.col("size")).alias("unseen"))
+        full = (F.col("n") - DISCOUNT) / F.col("size") + F.col("left") * F.col("before")
+        tried = written(runs.join(contexts, "context").join(
+            known.select(F.col("run").alias("ending"), F.col("chance").alias("before")), "ending")
+            .withColumn("full", full), f"chances-of-{length}")
+        gain = F.sum(F.col("n") / F.col("size") * F.log(F.col("full") / F.col("before"))) + F.first(
+            F.col("unseen") * F.log("left"))
+        kept = written(tried.groupBy("context").agg(gain.alias("gain"), F.first("size").alias("n"), F.first("left").alias("left"))
+                       .filter(F.col("gain") >= DIVERGENCE), f"contexts-of-{length - 1}")
+        stored = tried.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
+        weights += [kept.select(F.col("context").alias("run"), "n", F.log10("left").alias("weight")),
+                    stored.filter("kept").select("run", "n", F.log10(F.col("full") / F.col("before") / F.col("left")).alias("weight"))]
+        known = written(stored.select("run", "n", F.when(F.col("kept"), F.col("full")).otherwise(F.col("before")).alias("chance")),
+                        f"known-of-{length}")
+    out = weights[0]
+    for more in weights[1:]:
+        out = out.union(more)
+    return out
 
 
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
@@ -220,37 +157,55 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     texts = docs.withColumn("text", F.col("text").cast("binary"))
     counts = written(word_counts(texts.filter(learns)), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = counts.filter(F.col("n") >= total * WORD_SHARE).filter("n > 1").orderBy(F.desc("n"), "word").toPandas()
-    n = np.append(0, often["n"].to_numpy(np.int64))
-    words = often["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    ids = written(numbered(texts.withColumn("__learns", learns).withColumn("__row", F.monotonically_increasing_id()),
-                           words[order], order + 1), "numbered-texts")
-    base = (n + 1) / (total + distinct + 1)
-    base[0] = 1  # the plain probability of other words comes from the table of counts
-    none = np.zeros(0, np.int64)
-    tree = grown(SuffixTree(base, none, none, none, np.zeros(0), np.ones(1)), ids.filter("__learns"), n, total)
-    kept = [c for c in ids.columns if c not in ("__learns", "ids", "others")]
+    words = counts.select(F.col("word").alias("run"), "n", ((F.col("n") + 1) / F.lit(float(total + distinct + 1))).alias("chance"))
+    weights = learnt(texts.filter(learns), words.filter(F.col("n") >= LEAST))
+    runs = written(
+        words.select("run", "n", F.lit(1).alias("known"), F.log10("chance").alias("base"), F.lit(0.0).alias("weight"))
+        .union(weights.select("run", "n", F.lit(0), F.lit(0.0), "weight"))
+        .groupBy("run").agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"),
+                            F.sum("weight").alias("weight")), "weights")
+    held = F.col("n") >= total * HELD_SHARE
+    often = runs.filter(held).select("run", "known", "base", "weight").toArrow()
+    keys = often["run"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    values = np.column_stack([often[c].to_numpy()[order] for c in ("known", "base", "weight")])
+    sent = texts.sparkSession.sparkContext.broadcast((keys[order], values, sieve(runs.filter(~held & (F.col("known") == 0)))))
+    texts = texts.withColumn("__row", F.monotonically_increasing_id())
+    kept = [c for c in texts.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words, place, starts = flat(batch["ids"])
-            sums = [np.append(0, np.cumsum(x))[starts] for x in (
-                tree.log_chances(words, place), np.log10(tree.base[words]), words > 0)]
-            yield pa.record_batch([*(batch[c] for c in kept), pa.array(np.diff(starts).astype(np.int64)),
-                                   *(pa.array(np.diff(x)) for x in sums)], [*kept, "n_tokens", "__score", "__base", "__known"])
-
-    types = ", ".join(f"`{c}` {t}" for c, t in ids.select(kept).dtypes)
-    scored = ids.select(*kept, "ids").mapInArrow(
-        run, f"{types}, n_tokens bigint, __score double, __base double, __known bigint")
-    others = ids.select("__row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("__row").agg(
-        F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))).alias("__other"),
-        F.count("n").alias("__seen"))
-    other = F.coalesce("__other", F.lit(0.0))
-    return scored.join(others, "__row", "left").select(
-        *[c for c in kept if c != "__row"], "n_tokens", (F.col("__known") + F.coalesce("__seen", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), (F.col("__base") + other).alias("base_score"),
-        (F.col("__score") + other).alias("score"))
+        keys, values, bits = sent.value
+        for rows, tokens, starts in token_batches(batches):
+            place, sums = places(starts), np.zeros((len(tokens), 3))
+            ends, others = [], []
+            for length in range(1, DEPTH + 2):
+                whole = np.flatnonzero(place >= length - 1)
+                at = find(keys, tokens[whole])
+                sums[whole[at >= 0]] += values[at[at >= 0]]
+                rest = whole[at < 0]
+                rest = rest if length == 1 else rest[passes(bits, tokens[rest])]
+                ends.append(rest)
+                others.append(tokens[rest])
+                tokens = joined(tokens)
+            ends, others = np.concatenate(ends), np.concatenate(others)
+            order = np.argsort(ends, kind="stable")
+            before = np.searchsorted(ends[order], starts)
+            sums = np.add.reduceat(sums, starts[:-1])
+            yield pa.record_batch(
+                [*(rows[c] for c in kept), pa.array(np.diff(starts)), *(pa.array(x) for x in sums.T.copy()),
+                 pa.ListArray.from_arrays(pa.array(before, pa.int32()), others[order].view(np.int64))],
+                [*kept, "n_tokens", "__known", "__base", "__weight", "__others"])
+
+    types = ", ".join(f"`{c}` {t}" for c, t in texts.select(kept).dtypes)
+    partly = written(texts.mapInArrow(run, f"{types}, n_tokens bigint, __known double, __base double, __weight double, "
+                                           "__others array<bigint>"), "partly-scored")
+    others = partly.select("__row", F.explode("__others").alias("run")).join(runs.filter(~held), "run").groupBy("__row").agg(
+        *(F.sum(c).alias(f"__more_{c}") for c in ("known", "base", "weight")))
+    known, base, weight = (F.col(f"__{c}") + F.coalesce(f"__more_{c}", F.lit(0)) for c in ("known", "base", "weight"))
+    base = base - (F.col("n_tokens") - known) * float(np.log10(total + distinct + 1))  # words never seen
+    return partly.join(others, "__row", "left").select(
+        *[c for c in kept if c != "__row"], "n_tokens", known.cast("bigint").alias("n_known"),
+        F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"), (base + weight).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:

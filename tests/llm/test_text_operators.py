@@ -200,6 +200,16 @@ def test_likelihood_base_is_exact_and_the_tree_predicts_better(spark):
     assert all(found[i]["score"] > 0.8 * found[i]["base_score"] for i in range(40, 60))
 
 
+def test_rare_contexts_are_learnt_in_a_large_corpus(spark):
+    # made-up texts: "left" is always followed by "right", in less than one of 10,000 words
+    filler = [" ".join(random.Random(k).choices(WORDS, k=2_000)) for k in range(150)]
+    rows = [(k, t + " left right" * (k < 20)) for k, t in enumerate(filler)] + [(900, "left right"), (901, "right left")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: r for r in suffix_tree.score_texts(docs, docs["doc_id"] < 900).collect()}
+    assert found[900]["base_score"] == pytest.approx(found[901]["base_score"])
+    assert found[900]["score"] > found[900]["base_score"] + 3 and found[900]["score"] > found[901]["score"] + 3
+
+
 def page(menu: str, main: str, extra: str) -> str:
     body = "".join(f"<p>{passage(k, 60)}</p>" for k in range(4))
     return (f"<html><head><title>T</title><script>var a='</p>';</script></head><body><{menu}><ul><li><a href='/'>Home</a></li>"
