@@ -74,7 +74,7 @@ def log_count_ratios(sample: DataFrame, toxic: int, others: int) -> DataFrame:
             .orderBy(F.desc(F.abs("ratio") / F.sqrt(1 / p + 1 / q)), "bucket").limit(FEATURES).select("bucket", "ratio"))
 
 
-def fit(rows: np.ndarray, toxic: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+def fit(rows: np.ndarray, toxic: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
     """Weights of a logistic regression by Newton steps; the last one is the constant and has no penalty."""
     rows = np.column_stack([rows, np.ones(len(rows), np.float32)])
     weights = np.zeros(rows.shape[1])
