@@ -1,14 +1,15 @@
 """Log probability of documents under a probabilistic suffix tree learnt from the corpus.
 
-The tree holds contexts of different lengths.  A longer context is kept only where the
-words after it are distributed clearly otherwise than after shorter ones.  A word is
+The tree holds contexts of different lengths.  A word is stored after a context where it
+surely and clearly comes more often than the next shorter context says, and a context is
+kept only if its stored words explain the corpus better than the shorter one.  A word is
 predicted from the longest context in the tree that ends right before it; a share of
 every distribution is left to the shorter context, down to the plain word counts.
 
 Contexts and the words after them are runs of words, known by a hash and kept in tables.
-Every run seen ``LEAST`` times counts, however large the corpus is.  The log probability
-of a text is a sum of one weight for each run in it: frequent runs are looked up in
-memory, all others are joined.
+Runs grow by a word at a time from those that were stored, until no longer one is worth
+storing.  The log probability of a text is a sum of one weight for each run in it: a fixed
+number of frequent runs is looked up in memory, all others are joined.
 """
 
 from __future__ import annotations
@@ -17,37 +18,76 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeaudit.llm.staging import table, written
 
-HELD_SHARE = 1 / 4_000_000    # runs at least as frequent are looked up in memory, others joined
-LEAST = 10                    # occurrences of a context, and of a word after it, that are learnt from
-DEPTH = 3                     # words in a context, at most
-DIVERGENCE = 0.02             # gain in nats per word that keeps a context
-DISCOUNT = 0.5                # taken off every stored count and left to the shorter context
-END = xxhash.xxh64_intdigest(b"\n")  # the token that closes a text; no word holds a line feed
-BATCH_TOKENS = 1_000_000
+HELD_RUNS = 300_000  # most frequent runs, looked up in memory; others are joined
+LEAST = 10           # occurrences of a word after a context that are learnt from
+EVIDENCE = 10.0      # nats by which a count must contradict the shorter context's chance, and a context must gain
+WORTH = 0.05         # nats that a stored word must gain each time it occurs
+DISCOUNT = 0.5       # taken off every stored count and left to the shorter context
+END = np.uint64(0xE7D)  # the token that closes a text; the hash of no word is likely to equal it
+BATCH_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 SIEVE_BITS = 1 << 27
+KEY_BITS = 20
 
+_BASE = 0x9E3779B97F4A7C15
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
-def text_tokens(text: bytes) -> list[int]:
-    """Hashes of the words of a UTF-8 text (A-Z in lower case, ASCII white space between) and the end."""
-    return [*map(xxhash.xxh64_intdigest, text.lower().split()), END]
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
 
-def token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte of every word of a UTF-8 text that ends in white space; A-Z count as a-z.
+
+    Running sums of byte times power give a word's polynomial as the difference at its
+    ends, so no word is touched by itself.  Long texts are cut at white space.
+    """
+    powers = np.cumprod(np.full(CHUNK_BYTES, _BASE, np.uint64))
+    inverse = np.cumprod(np.full(CHUNK_BYTES, pow(_BASE, -1, 1 << 64), np.uint64))
+    raw, start, found = np.frombuffer(text.lower(), np.uint8), 0, []
+    while start < len(raw):
+        end = start + CHUNK_BYTES
+        if end < len(raw):
+            spaces = np.flatnonzero(_IS_SPACE[raw[start:end]])
+            while not len(spaces):  # one word fills the chunk
+                end += CHUNK_BYTES
+                spaces = np.flatnonzero(_IS_SPACE[raw[start:end]])
+            end = start + int(spaces[-1]) + 1
+        part = raw[start:end]
+        if len(part) > len(powers):
+            powers = np.cumprod(np.full(len(part), _BASE, np.uint64))
+            inverse = np.cumprod(np.full(len(part), pow(_BASE, -1, 1 << 64), np.uint64))
+        edges = np.flatnonzero(np.diff(_IS_SPACE[part], prepend=True))
+        first, last = edges[::2], edges[1::2]
+        sums = np.append(np.uint64(0), np.cumsum((part.astype(np.uint64) + np.uint64(1)) * powers[:len(part)]))
+        found.append((mixed((sums[last] - sums[first]) * inverse[first] + (last - first).astype(np.uint64)), first + start))
+        start += len(part)
+    hashes, places = zip(*found) if found else ([np.zeros(0, np.uint64)], [np.zeros(0, np.int64)])
+    return np.concatenate(hashes), np.concatenate(places)
+
+
+def token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Rows with the tokens of their texts in one array, and where each text starts in it."""
     for batch in batches:
-        first, held, starts = 0, [], [0]
+        first, held, size = 0, [], 0
         for row, text in enumerate(batch["text"]):
-            held.append(np.array(text_tokens(text.as_py() or b""), np.uint64))
-            starts.append(starts[-1] + len(held[-1]))
-            if starts[-1] >= BATCH_TOKENS or row == batch.num_rows - 1:
-                yield batch.slice(first, len(held)), np.concatenate(held), np.array(starts)
-                first, held, starts = row + 1, [], [0]
+            held.append(text.as_py() or b"")
+            size += len(held[-1]) + 1
+            if size >= BATCH_BYTES or row == batch.num_rows - 1:
+                words, places = word_hashes(b"\n".join([*held, b""]))
+                before = np.searchsorted(places, np.append(0, np.cumsum([len(t) + 1 for t in held])))
+                starts = before + np.arange(len(before))  # an end closes every text before
+                tokens = np.full(starts[-1], END)
+                tokens[np.arange(len(words)) + np.repeat(np.arange(len(held)), np.diff(before))] = words
+                yield batch.slice(first, len(held)), tokens, starts
+                first, held, size = row + 1, [], 0
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -61,19 +101,32 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Position of each wanted value in sorted ``keys``, -1 if absent."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+class Weights:
+    """Sums to add for runs held in memory.  Keys are spread evenly, so their first bits lead close to each."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = np.append(keys[order], np.uint64(2**64 - 1)), values[order]
+        self.opens = np.searchsorted(self.keys, np.arange(1 << KEY_BITS, dtype=np.uint64) << np.uint64(64 - KEY_BITS))
+
+    def find(self, runs: np.ndarray) -> np.ndarray:
+        """Row of each run in ``values``, -1 if absent."""
+        at = self.opens[runs >> np.uint64(64 - KEY_BITS)]
+        late = np.flatnonzero(self.keys[at] < runs)
+        while len(late):
+            at[late] += 1
+            late = late[self.keys[at[late]] < runs[late]]
+        return np.where((self.keys[at] == runs) & (at < len(self.values)), at, -1)
 
 
-def joined(runs: np.ndarray) -> np.ndarray:
-    """Hashes of runs one word longer, from those of the runs that end at each position; the first has no meaning."""
-    longer = np.append(runs[:1], runs[:-1]) * np.uint64(0x9E3779B97F4A7C15) + runs
-    longer = (longer ^ (longer >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return longer ^ (longer >> np.uint64(32))
+def joined(contexts: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """Hashes of runs, from those of the same runs without their last and without their first word."""
+    return mixed(contexts * np.uint64(_BASE) + endings)
+
+
+def longer(runs: np.ndarray) -> np.ndarray:
+    """Runs one word longer than those that end at each position; the first has no meaning."""
+    return joined(np.append(runs[:1], runs[:-1]), runs)
 
 
 def places(starts: np.ndarray) -> np.ndarray:
@@ -99,52 +152,56 @@ def run_counts(texts: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
     """(run, context, ending, n): runs of ``length`` words seen LEAST times, without their last and their first word."""
     sent = texts.sparkSession.sparkContext.broadcast(sieve(shorter))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs, starts in token_batches(batches):
             for _ in range(length - 2):
-                runs = joined(runs)
+                runs = longer(runs)
             frequent = passes(sent.value, runs)
             ends = np.flatnonzero(frequent[1:] & frequent[:-1] & (places(starts)[1:] >= length - 1)) + 1
-            found, first, n = np.unique(joined(runs)[ends], return_index=True, return_counts=True)
+            _, first, n = np.unique(longer(runs)[ends], return_index=True, return_counts=True)
             ends = ends[first]
-            yield pa.record_batch({"run": found.view(np.int64), "context": runs[ends - 1].view(np.int64),
-                                   "ending": runs[ends].view(np.int64), "n": n})
+            yield pa.record_batch({"context": runs[ends - 1].view(np.int64), "ending": runs[ends].view(np.int64), "n": n})
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            run = joined(*(batch[c].to_numpy().view(np.uint64) for c in ("context", "ending")))
+            yield pa.record_batch([run.view(np.int64), *batch.columns], ["run", *batch.schema.names])
 
-    return (texts.select("text").mapInArrow(run, "run bigint, context bigint, ending bigint, n bigint")
-            .groupBy("run").agg(F.min("context").alias("context"), F.min("ending").alias("ending"), F.sum("n").alias("n"))
-            .filter(F.col("n") >= LEAST))
+    schema = "context bigint, ending bigint, n bigint"
+    return (texts.select("text").mapInArrow(count, schema).groupBy("context", "ending").agg(F.sum("n").alias("n"))
+            .filter(F.col("n") >= LEAST).mapInArrow(name, f"run bigint, {schema}"))
 
 
-def learnt(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """(run, n, weight): what each run adds to the log10 probability of a text, beside the plain word counts.
+def learnt(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, int]:
+    """(run, n, weight), and the words in the longest run: what each run adds to the log10 probability of a text, beside the plain word counts.
 
     ``words`` holds run, n and chance.  A kept context adds the share it leaves to shorter
     ones, and a word stored after it the difference of its own chance to that.
     """
-    known, weights = words, []
-    for length in range(2, DEPTH + 2):
+    known, weights, length = words, words.select("run", "n", F.lit(0.0).alias("weight")).limit(0), 2
+    while True:
         runs = written(run_counts(texts, length, known), f"runs-of-{length}")
-        sizes = known.select(F.col("run").alias("context"), F.col("n").alias("size"))
-        contexts = runs.groupBy("context").agg(F.sum("n").alias("seen"), F.sum(F.col("n") - DISCOUNT).alias("own")).join(
-            sizes, "context").select("context", "size", (1 - F.col("own") / F.col("size")).alias("left"),
-                                     (1 - F.col("seen") / F.col("size")).alias("unseen"))
+        expected = F.col("size") * F.col("before")
+        surplus = F.log(F.col("n") / expected)
+        found = written(
+            runs.join(known.select(F.col("run").alias("context"), F.col("n").alias("size")), "context")
+            .join(known.select(F.col("run").alias("ending"), F.col("chance").alias("before")), "ending")
+            .filter((surplus >= WORTH) & (F.col("n") * surplus - F.col("n") + expected >= EVIDENCE)), f"surplus-of-{length}")
+        contexts = found.groupBy("context").agg(
+            (1 - F.sum(F.col("n") - DISCOUNT) / F.first("size")).alias("left"), (F.first("size") - F.sum("n")).alias("others"))
         full = (F.col("n") - DISCOUNT) / F.col("size") + F.col("left") * F.col("before")
-        tried = written(runs.join(contexts, "context").join(
-            known.select(F.col("run").alias("ending"), F.col("chance").alias("before")), "ending")
-            .withColumn("full", full), f"chances-of-{length}")
-        gain = F.sum(F.col("n") / F.col("size") * F.log(F.col("full") / F.col("before"))) + F.first(
-            F.col("unseen") * F.log("left"))
-        kept = written(tried.groupBy("context").agg(gain.alias("gain"), F.first("size").alias("n"), F.first("left").alias("left"))
-                       .filter(F.col("gain") >= DIVERGENCE), f"contexts-of-{length - 1}")
-        stored = tried.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
-        weights += [kept.select(F.col("context").alias("run"), "n", F.log10("left").alias("weight")),
-                    stored.filter("kept").select("run", "n", F.log10(F.col("full") / F.col("before") / F.col("left")).alias("weight"))]
-        known = written(stored.select("run", "n", F.when(F.col("kept"), F.col("full")).otherwise(F.col("before")).alias("chance")),
-                        f"known-of-{length}")
-    out = weights[0]
-    for more in weights[1:]:
-        out = out.union(more)
-    return out
+        found = found.join(contexts, "context").withColumn("chance", full)
+        kept = found.groupBy("context").agg(
+            F.first("size").alias("n"), F.first("left").alias("left"),
+            (F.sum(F.col("n") * F.log(F.col("chance") / F.col("before"))) + F.first("others") * F.log(F.first("left"))).alias("gain")
+        ).filter(F.col("gain") >= EVIDENCE)
+        stored = written(found.join(kept.select("context"), "context", "left_semi"), f"stored-of-{length}")
+        kept = kept.select(F.col("context").alias("run"), "n", F.log10("left").alias("weight"))
+        weights = weights.union(kept).union(
+            stored.select("run", "n", F.log10(F.col("chance") / F.col("before") / F.col("left"))))
+        known, length = stored.select("run", "n", "chance"), length + 1
+        if known.isEmpty():
+            return weights, length - 2
 
 
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
@@ -158,35 +215,32 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     counts = written(word_counts(texts.filter(learns)), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words = counts.select(F.col("word").alias("run"), "n", ((F.col("n") + 1) / F.lit(float(total + distinct + 1))).alias("chance"))
-    weights = learnt(texts.filter(learns), words.filter(F.col("n") >= LEAST))
+    weights, longest = learnt(texts.filter(learns), words.filter(F.col("n") >= LEAST))
     runs = written(
         words.select("run", "n", F.lit(1).alias("known"), F.log10("chance").alias("base"), F.lit(0.0).alias("weight"))
         .union(weights.select("run", "n", F.lit(0), F.lit(0.0), "weight"))
         .groupBy("run").agg(F.max("n").alias("n"), F.max("known").alias("known"), F.sum("base").alias("base"),
                             F.sum("weight").alias("weight")), "weights")
-    held = F.col("n") >= total * HELD_SHARE
-    often = runs.filter(held).select("run", "known", "base", "weight").toArrow()
-    keys = often["run"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    values = np.column_stack([often[c].to_numpy()[order] for c in ("known", "base", "weight")])
-    sent = texts.sparkSession.sparkContext.broadcast((keys[order], values, sieve(runs.filter(~held & (F.col("known") == 0)))))
+    often = runs.orderBy(F.desc("n"), "run").limit(HELD_RUNS).toArrow()
+    last = (often["n"][-1].as_py(), often["run"][-1].as_py()) if len(often) else (0, 0)
+    rest = runs.filter((F.col("n") < last[0]) | ((F.col("n") == last[0]) & (F.col("run") > last[1])))
+    held = Weights(often["run"].to_numpy().view(np.uint64), np.column_stack([often[c].to_numpy() for c in ("known", "base", "weight")]))
+    sent = texts.sparkSession.sparkContext.broadcast((held, sieve(runs.filter("known = 0"))))
     texts = texts.withColumn("__row", F.monotonically_increasing_id())
     kept = [c for c in texts.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values, bits = sent.value
+        held, bits = sent.value
         for rows, tokens, starts in token_batches(batches):
             place, sums = places(starts), np.zeros((len(tokens), 3))
             ends, others = [], []
-            for length in range(1, DEPTH + 2):
-                whole = np.flatnonzero(place >= length - 1)
-                at = find(keys, tokens[whole])
-                sums[whole[at >= 0]] += values[at[at >= 0]]
-                rest = whole[at < 0]
-                rest = rest if length == 1 else rest[passes(bits, tokens[rest])]
-                ends.append(rest)
-                others.append(tokens[rest])
-                tokens = joined(tokens)
+            for length in range(1, longest + 1):
+                whole = np.flatnonzero((place >= length - 1) & (passes(bits, tokens) if length > 1 else True))
+                at = held.find(tokens[whole])
+                sums[whole[at >= 0]] += held.values[at[at >= 0]]
+                ends.append(whole[at < 0])
+                others.append(tokens[ends[-1]])
+                tokens = longer(tokens)
             ends, others = np.concatenate(ends), np.concatenate(others)
             order = np.argsort(ends, kind="stable")
             before = np.searchsorted(ends[order], starts)
@@ -199,7 +253,7 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     types = ", ".join(f"`{c}` {t}" for c, t in texts.select(kept).dtypes)
     partly = written(texts.mapInArrow(run, f"{types}, n_tokens bigint, __known double, __base double, __weight double, "
                                            "__others array<bigint>"), "partly-scored")
-    others = partly.select("__row", F.explode("__others").alias("run")).join(runs.filter(~held), "run").groupBy("__row").agg(
+    others = partly.select("__row", F.explode("__others").alias("run")).join(rest, "run").groupBy("__row").agg(
         *(F.sum(c).alias(f"__more_{c}") for c in ("known", "base", "weight")))
     known, base, weight = (F.col(f"__{c}") + F.coalesce(f"__more_{c}", F.lit(0)) for c in ("known", "base", "weight"))
     base = base - (F.col("n_tokens") - known) * float(np.log10(total + distinct + 1))  # words never seen
