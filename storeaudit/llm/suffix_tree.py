@@ -29,9 +29,9 @@ EVIDENCE = 10.0      # nats by which a count must contradict the shorter context
 WORTH = 0.05         # nats that a stored word must gain each time it occurs
 DISCOUNT = 0.5       # taken off every stored count and left to the shorter context
 END = np.uint64(0xE7D)  # the token that closes a text; the hash of no word is likely to equal it
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 8 << 20
 CHUNK_BYTES = 1 << 20
-SIEVE_BITS = 1 << 27
+SIEVE_BITS = 1 << 25
 KEY_BITS = 20
 
 _BASE = 0x9E3779B97F4A7C15
@@ -224,13 +224,15 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     often = runs.orderBy(F.desc("n"), "run").limit(HELD_RUNS).toArrow()
     last = (often["n"][-1].as_py(), often["run"][-1].as_py()) if len(often) else (0, 0)
     rest = runs.filter((F.col("n") < last[0]) | ((F.col("n") == last[0]) & (F.col("run") > last[1])))
-    held = Weights(often["run"].to_numpy().view(np.uint64), np.column_stack([often[c].to_numpy() for c in ("known", "base", "weight")]))
-    sent = texts.sparkSession.sparkContext.broadcast((held, sieve(runs.filter("known = 0"))))
+    values = np.column_stack([often[c].to_numpy() for c in ("known", "base", "weight")])
+    sent = texts.sparkSession.sparkContext.broadcast(
+        (often["run"].to_numpy().view(np.uint64), values, sieve(runs.filter("known = 0"))))
     texts = texts.withColumn("__row", F.monotonically_increasing_id())
     kept = [c for c in texts.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, bits = sent.value
+        keys, values, bits = sent.value
+        held = Weights(keys, values)
         for rows, tokens, starts in token_batches(batches):
             place, sums = places(starts), np.zeros((len(tokens), 3))
             ends, others = [], []
