@@ -28,10 +28,15 @@ def _enclosed(text: Column) -> tuple[Column, Column]:
     """The text parsed as the first element of ``[text,0]``, and whether it is one whole JSON value.
 
     The parser ignores what follows a complete value, so ``{"a":1} x`` would pass on its
-    own.  Enclosed, trailing text leaves no array of exactly two elements ending in 0.
+    own.  Enclosed, trailing text leaves no array of exactly two elements ending in 0,
+    unless the text itself ends such an array early; then it must also be one value
+    inside an object, which a closing bracket can't end.
     """
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     whole = (F.try_variant_get(both, "$[1]", "string") == "0") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    member = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit(',"b":0}')))
+    ends_early = text.rlike(rf",[{_JSON_SPACE}]*0[{_JSON_SPACE}]*\]")
+    whole &= ~ends_early | (F.try_variant_get(member, "$.b", "string") == "0")
     return both, F.coalesce(whole, F.lit(False))
 
 

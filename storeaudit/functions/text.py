@@ -72,10 +72,16 @@ def blob_path(tenant: str | Column, node_id: str | Column, area: str = "dav") ->
 
 
 def eventlog_dir(tenant: str | Column, cell_id: str | Column) -> Column:
-    """Directory of a cell's event logs: ``eventlog/<tenant>/<c[1:2]>/<c[3:4]>/<c>/``."""
-    t, c = _col(tenant), _col(cell_id)
-    return F.concat(F.concat_ws("/", F.lit("eventlog"), t, F.substring(c, 1, 2), F.substring(c, 3, 2), c),
-                    F.lit("/"))
+    """Directory of a cell's event logs: ``eventlog/<tenant>/<c[1:2]>/<c[3:4]>/<c>/``, sharded like :func:`blob_path`."""
+    return F.concat(blob_path(tenant, cell_id, "eventlog"), F.lit("/"))
+
+
+def eventlog_owner(path: str | Column) -> Column:
+    """Cell whose own directory holds an event log, read off its path; NULL for a misplaced file."""
+    p = _col(path)
+    tenant, short, long_ = (F.split_part(p, F.lit("/"), F.lit(k)) for k in (2, 4, 5))
+    return (F.when((F.char_length(short) < 4) & p.startswith(eventlog_dir(tenant, short)), short)
+            .when((F.char_length(long_) >= 4) & p.startswith(eventlog_dir(tenant, long_)), long_))
 
 
 def is_live_blob(name: str | Column, path: str | Column | None = None) -> Column:

@@ -79,10 +79,13 @@ class CounterChangeState:
             F.get(F.col("_fields"), 10).try_cast("bigint").alias("fgc"),
             F.floor(F.col("line_no") / self.bucket).cast("bigint").alias("bucket"))
 
-    def stored(self) -> DataFrame:
-        """Every sample stored so far, repeats across batches removed."""
+    def stored(self, buckets: list[int]) -> DataFrame:
+        """Samples stored so far in some line buckets, repeats across batches removed.
+
+        Samples are partitioned by bucket, so no file of another bucket is read.
+        """
         return (read_batches(self.spark, f"{self.work}/samples", SAMPLE_SCHEMA)
-                .dropDuplicates(["source", "line_no"]))
+                .filter(F.col("bucket").isin(buckets)).dropDuplicates(["source", "line_no"]))
 
     def bucket_index(self) -> DataFrame:
         """(source, bucket) of every stored bucket: one row per bucket and batch."""
@@ -106,12 +109,11 @@ class CounterChangeState:
         affected = touched.unionByName(after.select("source", F.col("_next").alias("bucket"))).distinct()
         prior = (affected.join(buckets, "source").filter(F.col("_b") < F.col("bucket"))
                  .groupBy("source", "bucket").agg(F.max("_b").alias("_prev")))
-        needed = affected.unionByName(prior.select("source", F.col("_prev").alias("bucket"))).distinct()
-        # The samples are partitioned by bucket, so dynamic partition pruning can skip
-        # the files of every bucket this batch does not need.
-        wanted = needed.select("bucket").distinct()
-        subset = (self.stored().join(wanted, "bucket", "left_semi")
-                  .join(needed, ["source", "bucket"], "left_semi").drop("batch"))
+        needed = written_once(affected.unionByName(prior.select("source", F.col("_prev").alias("bucket"))).distinct(),
+                              "needed-buckets")
+        # One number per stretch of lines, whatever the number of processes.
+        buckets = [row["bucket"] for row in needed.select("bucket").distinct().collect()]
+        subset = self.stored(buckets).join(needed, ["source", "bucket"], "left_semi").drop("batch")
         found = C.changes(subset, bucket=self.bucket).join(affected, ["source", "bucket"], "left_semi")
         write_batch(found.select("source", "line_no", "ts", "fgc", "prev_line_no", "prev_fgc", "bucket"),
                     f"{self.work}/changes", batch_id)

@@ -159,3 +159,9 @@ def test_oversized_counters_are_left_out(spark):
                                                "source string, line_no bigint, line string"))
     assert [r["line_no"] for r in rows.filter(C.is_change_sample()).collect()] == [2]
     assert [r["fgc"] for r in rows.filter(C.is_full_sample()).select(*C.typed_sample()).collect()] == [12]
+
+
+def test_text_that_ends_the_enclosing_array_early_is_malformed(spark):
+    rows = [('{"a":1},0]',), ('{"a":1},0] x',), ('{"a":1} , 0\n] x',), ('1,0],[2',), ('{"a":[1,0]}',), ('{"a":"x,0]"}',)]
+    df = spark.createDataFrame(rows, "t string")
+    assert [r[0] for r in df.select(J.payload_status("t")).collect()] == ["malformed"] * 4 + [None, None]

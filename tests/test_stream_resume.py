@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storeaudit.plans import streams
 from storeaudit.sources.tables import Store
 from storeaudit.streaming.counters import late_counts
+from tests.builders import entity, write_store
 from tests.conftest import data_dir
 
 
@@ -60,6 +61,25 @@ def test_sweep_resumes(spark, tmp_path):
     assert got and got == sorted(streams.stream_sweep(spark, root).collect(), key=str)
 
 
+def test_a_tenant_emptied_by_a_later_run_keeps_no_stored_rows(spark, tmp_path):
+    root = write_store(spark, str(tmp_path / "s"), entity_rows=[entity("e1", "t1", "c1"), entity("e2", "t1", "c2"), entity("e3", "t2", "c1")])
+    folder, work = tmp_path / "in", str(tmp_path / "work")
+    folder.mkdir()
+    for cell, left in (("c1", ["e2"]), ("c2", [])):
+        pq.write_table(pa.table({"db_name": ["u0_t1"], "table_name": ["ENTITY"], "cell_id": [cell],
+                                 "create_date": pa.array([1], pa.int64())}), str(folder / f"{cell}.parquet"))
+        found = streams.sweep_stream(spark, root, work, queue_folder=str(folder), pattern=None)
+        stored = streams.swept_tables(spark, work)["entity"]
+        assert sorted(r["id"] for r in stored.collect()) == left and sorted(r["id"] for r in found.collect()) == [*left, "e3"]
+
+
+def test_a_batch_reads_only_the_line_buckets_it_needs(spark, tmp_path):
+    state = streams.counter_change_stream(spark, data_dir("sf0.001"), str(tmp_path / "work"))
+    plan = state.stored([0])._jdf.queryExecution().executedPlan().toString()
+    filters = next(line for line in plan.splitlines() if "PartitionFilters" in line).split("PartitionFilters: ")[1]
+    assert "bucket" in filters.split("]")[0]
+
+
 def test_late_rows_are_those_below_a_line_that_came_before(spark, tmp_path):
     for size in ("odd", "sf0.01"):
         root = data_dir(size)
