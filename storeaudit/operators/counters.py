@@ -55,8 +55,14 @@ def sample_time() -> Column:
 
 def is_full_sample() -> Column:
     """A complete sample: 13 fields, a valid time, decimal counters, integer YGC and FGC."""
+    return is_timed_sample(FIELDS[2:])
+
+
+def is_timed_sample(names: list[str]) -> Column:
+    """13 fields with a valid time and, in the fields ``names``, numbers of their kind."""
     ok = (F.size("_fields") == 13) & sample_time().isNotNull()
-    for i, name in enumerate(FIELDS[2:], start=2):
+    for name in names:
+        i = FIELDS.index(name)
         ok = ok & (_whole(i) if name in INTEGER_FIELDS else _f(i).rlike(_DEC))
     return ok
 

@@ -97,3 +97,45 @@ def full_gc_log(spark: SparkSession, root: str) -> DataFrame:
 FULL_GC_LOG_SQL = f"""WITH {_CHANGES_CTE}
 SELECT source, line_no, line, prev_line_no, prev_line, fgc FROM l
 WHERE prev_line_no IS NULL OR fgc IS DISTINCT FROM prev_fgc"""
+
+
+def collection_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time that garbage collection took per process and day, to find servers short of memory."""
+    return daily_collection_time(Store(spark, root).gc_samples)
+
+
+def daily_collection_time(lines: DataFrame) -> DataFrame:
+    """Per process and day: samples, full collections, seconds in full and in all collections, the longest full one.
+
+    Counters only grow until their process restarts, so a sample adds what it is above the
+    one before it, or all it has if it is lower.  The gain belongs to the later sample's day.
+    """
+    counters = ["fgc", "fgct", "gct"]
+    samples = (C.with_fields(lines).filter(C.is_timed_sample(counters)).select("source", "line_no", *C.typed_sample())
+               .withColumn("_bucket", C.line_bucket("line_no")).dropDuplicates(["source", "_bucket", "line_no"]))
+    rows = C.previous_in_order(samples, "source", "line_no", counters)
+
+    def gain(c: str):
+        return (F.when(F.col("prev_line_no").isNull(), 0).when(F.col(c) < F.col(f"prev_{c}"), F.col(c))
+                .otherwise(F.col(c) - F.col(f"prev_{c}")))
+
+    return rows.groupBy("source", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("samples"), F.sum(gain("fgc")).cast("bigint").alias("full_collections"),
+        F.sum(gain("fgct")).cast("double").alias("full_seconds"), F.sum(gain("gct")).cast("double").alias("all_seconds"),
+        F.max(gain("fgct")).cast("double").alias("longest_full_seconds"))
+
+
+COLLECTION_TIME_SQL = r"""
+WITH f AS (SELECT DISTINCT source, line_no, string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS x FROM gc_samples),
+s AS (SELECT source, line_no, try_strptime(x[1] || ' ' || x[2], '%Y/%m/%d %H:%M:%S') AS ts, TRY_CAST(x[11] AS BIGINT) AS fgc,
+        TRY_CAST(x[12] AS DOUBLE) AS fgct, TRY_CAST(x[13] AS DOUBLE) AS gct
+      FROM f WHERE len(x) = 13 AND regexp_full_match(x[1] || ' ' || x[2], '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        AND regexp_matches(x[11], '^[+-]?[0-9]+$') AND regexp_matches(x[12], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+        AND regexp_matches(x[13], '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')),
+l AS (SELECT *, lag(line_no) OVER w AS p, lag(fgc) OVER w AS a, lag(fgct) OVER w AS b, lag(gct) OVER w AS c
+      FROM s WHERE ts IS NOT NULL AND fgc IS NOT NULL WINDOW w AS (PARTITION BY source ORDER BY line_no)),
+g AS (SELECT source, ts::DATE AS day, CASE WHEN p IS NULL THEN 0 WHEN fgc < a THEN fgc ELSE fgc - a END AS full_n,
+        CASE WHEN p IS NULL THEN 0 WHEN fgct < b THEN fgct ELSE fgct - b END AS full_s,
+        CASE WHEN p IS NULL THEN 0 WHEN gct < c THEN gct ELSE gct - c END AS all_s FROM l)
+SELECT source, day, count(*) AS samples, sum(full_n)::BIGINT AS full_collections, sum(full_s) AS full_seconds,
+  sum(all_s) AS all_seconds, max(full_s) AS longest_full_seconds FROM g GROUP BY source, day"""

@@ -183,3 +183,33 @@ SELECT CASE WHEN starts_with(db_name, 'u0_') THEN substr(db_name, 4) ELSE db_nam
   sum(CASE WHEN table_name = 'DAV_NODE' THEN n ELSE 0 END)::BIGINT AS dav_nodes,
   count(DISTINCT table_name) AS tables_requested
 FROM j GROUP BY db_name, cell_id"""
+
+
+def leftovers(tables: dict[str, DataFrame], targets: DataFrame) -> DataFrame:
+    """References of surviving rows to rows that ``targets`` erase."""
+    kept = W.references({f: W.survivors(df, f, targets) for f, df in tables.items()})
+    gone = None
+    for family in ("entity", "dav"):
+        part = W.erased(tables[family], family, targets).select(F.lit(family).alias("to_family"), F.col("id").alias("target"))
+        gone = part if gone is None else gone.union(part)
+    return kept.join(gone, ["to_family", "target"], "left_semi").select("family", "tenant", "id", "reference", "target")
+
+
+def sweep_leftovers(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that still point at erased ones after the queue is served, since erasing a cell's rows does not cascade."""
+    store = Store(spark, root)
+    return leftovers(_swept_tables(store), W.request_targets(store.delete_queue))
+
+
+_GONE_SQL = f"""EXISTS (SELECT 1 FROM delete_queue q WHERE {_VALID_SQL} AND q.table_name = '{{}}'
+    AND q.db_name = 'u0_' || r.tenant AND q.cell_id = r.cell_id)"""
+SWEEP_LEFTOVERS_SQL = f"""
+WITH e AS (SELECT *, {_GONE_SQL.format('ENTITY')} AS gone FROM entity_rows r),
+l AS (SELECT *, {_GONE_SQL.format('LINK')} AS gone FROM link_rows r),
+d AS (SELECT *, {_GONE_SQL.format('DAV_NODE')} AS gone FROM dav_nodes r),
+items AS (SELECT DISTINCT tenant, id, trim(unnest(string_split(translate(links, '[]"', ''), ','))) AS target
+          FROM e WHERE NOT gone AND type = 'UserData')
+SELECT 'link' AS family, tenant, id, 'ent1_id' AS reference, ent1_id AS target FROM l WHERE NOT gone AND ent1_id IN (SELECT id FROM e WHERE gone)
+UNION ALL SELECT 'link', tenant, id, 'ent2_id', ent2_id FROM l WHERE NOT gone AND ent2_id IN (SELECT id FROM e WHERE gone)
+UNION ALL SELECT 'dav', tenant, id, 'parent_id', parent_id FROM d WHERE NOT gone AND parent_id IN (SELECT id FROM d WHERE gone)
+UNION ALL SELECT 'entity', tenant, id, 'links', target FROM items WHERE target IN (SELECT id FROM e WHERE gone)"""
