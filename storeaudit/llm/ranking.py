@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from storeaudit.llm.staging import table, written
 
 BEST = 10
+NO_ID = -2**63             # stands for a null doc_id inside a task
 QUERIES_AT_ONCE = 5_000    # queries held in memory and sent to the tasks together
 SEGMENT_TERMS = 1_000_000   # entries of one index in memory
 BLOCK_DOCS = 64            # documents in a block, on average
@@ -170,7 +171,7 @@ def ranked(docs: DataFrame, queries: DataFrame, k: int = BEST, at_once: int = QU
     ``docs`` has doc_id and text, ``queries`` item_id and text; other columns are ignored.
     A score is the sum over the query's distinct terms of weight times impact, in whole
     numbers: rare terms weigh more, and the impact grows with a term's occurrences and
-    falls with the length of the document.  Equal scores rank by ascending doc_id.  Texts
+    falls with the length of the document.  Equal scores rank by ascending doc_id, null first.  Texts
     that are null or without terms neither match nor count; rows with an equal doc_id are
     ranked one by one, rows with an equal item_id are one query.
     """
@@ -199,7 +200,7 @@ def ranked(docs: DataFrame, queries: DataFrame, k: int = BEST, at_once: int = QU
                 for i, query in asked.items():
                     if len(query):
                         best[i] = segment.search(query, weights[i], best[i], k)
-            rows = [(i, doc_id, -score) for i, found in best.items() for score, doc_id in found]
+            rows = [(i, None if doc_id == NO_ID else doc_id, -score) for i, found in best.items() for score, doc_id in found]
             yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 3)], ["item_id", "doc_id", "score"])
 
         out = out.union(vectors.filter(F.size("terms") > 0).mapInArrow(run, schema))
@@ -215,7 +216,7 @@ def segments(batches: Iterator[pa.RecordBatch], total: int, length: int) -> Iter
         terms, counts = (rows[c].combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("terms", "counts"))
         share = 10 + 90 * rows["n"].to_numpy() * total // length  # 100 for a document of average length
         impacts = 1_000_000_000 * counts // (1000 * counts + 8 * np.repeat(share, sizes))
-        return rows["doc_id"].to_numpy(), np.append(0, np.cumsum(sizes)), terms, impacts
+        return rows["doc_id"].fill_null(NO_ID).to_numpy(), np.append(0, np.cumsum(sizes)), terms, impacts
 
     held, count = [], 0
     for batch in batches:

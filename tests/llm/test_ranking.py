@@ -49,4 +49,6 @@ def test_repeated_queries_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two"), (2, "two three"), (3, "four")], "doc_id bigint, text string")
     asked = spark.createDataFrame([(7, "one"), (7, "three"), (7, None)], "item_id bigint, text string")
     assert [tuple(r)[:3] for r in ranking.ranked(docs, asked).orderBy("rank").collect()] == [(7, 1, 1), (7, 2, 2)]
+    more = docs.union(spark.createDataFrame([(None, "one two"), (1, "one two")], docs.schema))
+    assert [tuple(r)[:3] for r in ranking.ranked(more, asked.limit(1)).orderBy("rank").collect()] == [(7, 1, None), (7, 2, 1), (7, 3, 1)]
     assert ranking.ranked(docs.limit(0), asked).count() == ranking.ranked(docs, asked.limit(0)).count() == 0
