@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storeaudit.operators import counters as C
 from storeaudit.session import work_dir
+from storeaudit.sources.lines import numbered_lines
 from storeaudit.sources.tables import Store
 
 
@@ -139,3 +140,32 @@ g AS (SELECT source, ts::DATE AS day, CASE WHEN p IS NULL THEN 0 WHEN fgc < a TH
         CASE WHEN p IS NULL THEN 0 WHEN gct < c THEN gct ELSE gct - c END AS all_s FROM l)
 SELECT source, day, count(*) AS samples, sum(full_n)::BIGINT AS full_collections, sum(full_s) AS full_seconds,
   sum(all_s) AS all_seconds, max(full_s) AS longest_full_seconds FROM g GROUP BY source, day"""
+
+
+def memory_samples(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Samples of numbered log lines with the old generation's use and the full collections; and the lines that are none."""
+    parsed, ok = C.with_fields(lines), C.is_timed_sample(["o", "fgc"])
+    return (parsed.filter(ok).select("source", "line_no", *C.typed_sample()).select("source", "line_no", "ts", "o", "fgc"),
+            parsed.filter(~F.coalesce(ok, F.lit(False))).select("source", "line_no", "line"))
+
+
+def memory_freed(samples: DataFrame) -> DataFrame:
+    """Use of the old generation before and after each rise of the full collections.
+
+    ``samples`` carry the sample before them as prev_fgc and prev_o.  After a restart the
+    counter is lower, which is no collection.
+    """
+    return samples.filter(F.col("fgc") > F.col("prev_fgc")).select(
+        "source", F.col("line_no").alias("line_number"), "ts", (F.col("fgc") - F.col("prev_fgc")).alias("collections"),
+        F.col("prev_o").alias("old_before"), F.col("o").alias("old_after"))
+
+
+def full_gc_memory(spark: SparkSession, folder: str, skipped: str) -> DataFrame:
+    """How full memory was before and after each full collection, from the log files in ``folder``.
+
+    Lines that are no samples are written to ``skipped`` with their file and number.
+    """
+    lines = numbered_lines(spark, folder)
+    samples, rest = memory_samples(lines)
+    rest.write.parquet(skipped)
+    return memory_freed(C.previous_in_order(samples, "source", "line_no", ["fgc", "o"]))
