@@ -7,6 +7,7 @@ import pytest
 from storeaudit.plans import bulk, counters
 from storeaudit.sinks.index import load_index, read_index
 from storeaudit.sources.lines import numbered_lines
+from storeaudit.streaming.memory import follow_full_gc_memory
 
 
 @pytest.fixture(params=["40b", "128m"])
@@ -62,3 +63,20 @@ def test_memory_around_each_full_collection(spark, tmp_path, split_size):
     got = counters.full_gc_memory(spark, folder, skipped).select("line_number", "collections", "old_before", "old_after")
     assert sorted(map(tuple, got.collect())) == [(5, 2, 90.5, 20.0), (7, 1, 30.0, 15.0)]
     assert sorted((r["line_no"], r["line"]) for r in spark.read.parquet(skipped).collect()) == [(2, ""), (4, "header")]
+
+
+@pytest.mark.parametrize("split", [70, 1 << 20])
+def test_growing_logs_give_the_rows_of_the_whole_files(spark, tmp_path, split):
+    folder, work = tmp_path / "logs", str(tmp_path / "work")
+    log = [sample(1, 10, 3), "", sample(2, 90.5, 3), "header é", sample(3, 20, 5), sample(4, 30, 0), sample(5, 15, 1), sample(6, 14, 2)]
+    text = "".join(line + "\n" for line in log)
+    folder.mkdir()
+    for stop in (130, len(text)):  # the first ends within a line
+        (folder / "a").write_text(text[:stop], encoding="utf-8")
+        if stop > 130:
+            (folder / "b").write_text(text, encoding="utf-8")
+        found = follow_full_gc_memory(spark, str(folder), work, split)
+    whole = counters.full_gc_memory(spark, str(folder), str(tmp_path / "skipped"))
+    assert whole.count() == 6
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.collect()))
+    assert spark.read.parquet(f"{work}/skipped").count() == 4
