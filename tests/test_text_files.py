@@ -6,7 +6,7 @@ import pytest
 
 from storeaudit.plans import bulk, counters
 from storeaudit.sinks.index import load_index, read_index
-from storeaudit.sources.lines import numbered_lines
+from storeaudit.sources.lines import numbered_lines, read_lines, with_previous
 from storeaudit.streaming.memory import follow_full_gc_memory
 
 
@@ -33,6 +33,20 @@ def test_lines_keep_their_number_in_every_split(spark, tmp_path, split_size):
     assert got == sorted((f"{n}/{n} +1%.log", k, line) for n, lines in files.items() for k, line in enumerate(lines, 1))
 
 
+def test_lines_are_numbered_and_paired_where_they_are_read(spark, tmp_path):
+    folder = _write(tmp_path / "logs", a=["one", "two", ""], b=["three"])
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in numbered_lines(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    pairs = with_previous(read_lines(spark, folder), ["line"])
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["line"], r["prev_line"]) for r in pairs.collect() if r["prev_line"]) == [("", "two"), ("two", "one")]
+    assert sorted(r["line"] for r in pairs.collect() if r["prev_line"] is None) == ["one", "three"]
+
+
 def _action(key, index="u0_t1"):
     return json.dumps({"create": {"_index": index, "_type": "x", "_id": key, "_routing": "r"}})
 
