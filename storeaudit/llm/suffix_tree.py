@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,10 @@ DISCOUNT = 0.5       # taken off every stored count and left to the shorter cont
 END = np.uint64(0xE7D)  # the token that closes a text; the hash of no word is likely to equal it
 BATCH_BYTES = 8 << 20
 CHUNK_BYTES = 1 << 20
-SIEVE_BITS = 1 << 25
+SIEVE_BITS = 1 << 25  # at least; more runs get a larger sieve, up to 16 times this
 KEY_BITS = 20
+MARKED = 3           # most runs of up to this many words are rare, so they are first counted by short marks
+SLICE_BITS = 10      # marks are 32 bits long, in slices by as many further bits
 
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -136,29 +139,73 @@ def places(starts: np.ndarray) -> np.ndarray:
 
 def sieve(runs: DataFrame) -> np.ndarray:
     """A bit set for every ``run``.  It spares work only: runs that pass by chance are sorted out by later joins."""
-    found = runs.groupBy(F.expr(f"shiftright(run, 6) & {SIEVE_BITS // 64 - 1}").alias("at")).agg(
+    size = SIEVE_BITS
+    wanted = 8 * runs.count()
+    while size < min(wanted, 16 * SIEVE_BITS):
+        size *= 2
+    found = runs.groupBy(F.expr(f"shiftright(run, 6) & {size // 64 - 1}").alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, cast(run & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(SIEVE_BITS // 64, np.uint64)
+    bits = np.zeros(size // 64, np.uint64)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
 def passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    at = (runs >> np.uint64(6)) & np.uint64(SIEVE_BITS // 64 - 1)
+    at = (runs >> np.uint64(6)) & np.uint64(len(bits) - 1)
     return (bits[at] >> (runs & np.uint64(63))) & np.uint64(1) > 0
 
 
+def run_ends(tokens: np.ndarray, starts: np.ndarray, length: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs one word shorter than ``length``, and where those of ``length`` end of which both shorter ones pass."""
+    runs = tokens
+    for _ in range(length - 2):
+        runs = longer(runs)
+    frequent = passes(bits, runs)
+    return runs, np.flatnonzero(frequent[1:] & frequent[:-1] & (places(starts)[1:] >= length - 1)) + 1
+
+
+def marks(runs: np.ndarray) -> np.ndarray:
+    return runs >> np.uint64(32 - SLICE_BITS)
+
+
+def frequent_marks(texts: DataFrame, length: int, sent: Broadcast) -> DataFrame:
+    """(run): marks of all runs of ``length`` words seen LEAST times, and of few others.
+
+    A mark takes four bytes where a run with its context and ending takes twenty-four.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tokens, starts in token_batches(batches):
+            runs, ends = run_ends(tokens, starts, length, sent.value)
+            found, n = np.unique(marks(longer(runs)[ends]), return_counts=True)
+            found = np.repeat(found, np.minimum(n, LEAST))
+            cuts = np.searchsorted(found, np.arange((1 << SLICE_BITS) + 1, dtype=np.uint64) << np.uint64(32))
+            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), found.astype(np.uint32).view(np.int32))
+            yield pa.record_batch({"slice": np.arange(1 << SLICE_BITS), "marks": lists}).filter(pa.array(np.diff(cuts) > 0))
+
+    def count(part: pa.Table) -> pa.Table:
+        found, n = np.unique(part["marks"].combine_chunks().flatten().to_numpy().view(np.uint32), return_counts=True)
+        return pa.table({"run": found[n >= LEAST].astype(np.int64) + (part["slice"][0].as_py() << 32)})
+
+    return texts.select("text").mapInArrow(mark, "slice bigint, marks array<int>").groupBy("slice").applyInArrow(count, "run bigint")
+
+
 def run_counts(texts: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
     """(run, context, ending, n): runs of ``length`` words seen LEAST times, without their last and their first word."""
-    sent = texts.sparkSession.sparkContext.broadcast(sieve(shorter))
+    context = texts.sparkSession.sparkContext
+    sent = context.broadcast(sieve(shorter))
+    marked = None
+    if length <= MARKED:
+        marked = context.broadcast(sieve(written(frequent_marks(texts, length, sent), f"marks-of-{length}")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs, starts in token_batches(batches):
-            for _ in range(length - 2):
-                runs = longer(runs)
-            frequent = passes(sent.value, runs)
-            ends = np.flatnonzero(frequent[1:] & frequent[:-1] & (places(starts)[1:] >= length - 1)) + 1
-            _, first, n = np.unique(longer(runs)[ends], return_index=True, return_counts=True)
+        for _, tokens, starts in token_batches(batches):
+            runs, ends = run_ends(tokens, starts, length, sent.value)
+            found = longer(runs)[ends]
+            if marked:
+                often = passes(marked.value, marks(found))
+                found, ends = found[often], ends[often]
+            _, first, n = np.unique(found, return_index=True, return_counts=True)
             ends = ends[first]
             yield pa.record_batch({"context": runs[ends - 1].view(np.int64), "ending": runs[ends].view(np.int64), "n": n})
 

@@ -4,9 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from storeaudit.llm.suffix_tree import DISCOUNT, EVIDENCE, LEAST, WORTH, score_texts
+from storeaudit.llm.suffix_tree import (DISCOUNT, EVIDENCE, LEAST, WORTH, frequent_marks, joined, marks, passes, score_texts, sieve,
+                                        word_hashes)
 
 
 def plain_tree(texts: list[list[str]]):
@@ -60,3 +63,19 @@ def test_scores_equal_those_of_a_plain_tree(spark):
     for k, tokens in enumerate(split):
         want = sum(math.log10(chance(tuple(tokens[max(0, i - 6):i]), w)) for i, w in enumerate(tokens))
         assert found[k] == pytest.approx(want)
+
+
+def test_rare_runs_are_left_out_before_frequent_ones_are_counted(spark):
+    # made-up texts: one pair comes LEAST times, spread over the partitions, another once less, and many come once
+    texts = [f"red green x{k} y{k} " + ("dark leaf " if k else "") for k in range(LEAST)]
+    docs = spark.createDataFrame([(t.encode(),) for t in texts], "text binary").repartition(4)
+    every = spark.sparkContext.broadcast(np.full(1 << 10, 2**64 - 1, np.uint64))
+    found = {r["run"] for r in frequent_marks(docs, 2, every).collect()}
+    red, green = word_hashes(b"red green ")[0]
+    assert found == {int(marks(joined(np.array([red]), np.array([green])))[0])}
+
+
+def test_a_sieve_stays_selective_when_there_are_many_runs(spark):
+    bits = sieve(spark.range(8_000_000).select(F.xxhash64("id").alias("run")))
+    others = np.random.default_rng(5).integers(0, 2**63, 100_000, np.uint64)
+    assert passes(bits, others).mean() < 0.15
