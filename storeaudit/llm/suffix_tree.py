@@ -9,7 +9,8 @@ every distribution is left to the shorter context, down to the plain word counts
 Contexts and the words after them are runs of words, known by a hash and kept in tables.
 Runs grow by a word at a time from those that were stored, until no longer one is worth
 storing.  The log probability of a text is a sum of one weight for each run in it: a fixed
-number of frequent runs is looked up in memory, all others are joined.
+number of frequent runs is looked up in memory, all others in the slice of the table that
+holds their hash.
 """
 
 from __future__ import annotations
@@ -18,19 +19,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeaudit.llm.staging import table, written
 
-HELD_RUNS = 300_000  # most frequent runs, looked up in memory; others are joined
+HELD_RUNS = 300_000  # most frequent runs, looked up in memory; others in slices of their table
 LEAST = 10           # occurrences of a word after a context that are learnt from
 EVIDENCE = 10.0      # nats by which a count must contradict the shorter context's chance, and a context must gain
 WORTH = 0.05         # nats that a stored word must gain each time it occurs
 DISCOUNT = 0.5       # taken off every stored count and left to the shorter context
 END = np.uint64(0xE7D)  # the token that closes a text; the hash of no word is likely to equal it
 BATCH_BYTES = 8 << 20
+ROW_BITS = 16        # a batch has at most this many bits of rows, so that a run and its row fit into eight bytes
 CHUNK_BYTES = 1 << 20
 SIEVE_BITS = 1 << 25  # at least; more runs get a larger sieve, up to 16 times this
 KEY_BITS = 20
@@ -83,7 +86,7 @@ def token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Record
         for row, text in enumerate(batch["text"]):
             held.append(text.as_py() or b"")
             size += len(held[-1]) + 1
-            if size >= BATCH_BYTES or row == batch.num_rows - 1:
+            if size >= BATCH_BYTES or len(held) == 1 << ROW_BITS or row == batch.num_rows - 1:
                 words, places = word_hashes(b"\n".join([*held, b""]))
                 before = np.searchsorted(places, np.append(0, np.cumsum([len(t) + 1 for t in held])))
                 starts = before + np.arange(len(before))  # an end closes every text before
@@ -138,12 +141,13 @@ def places(starts: np.ndarray) -> np.ndarray:
 
 
 def sieve(runs: DataFrame) -> np.ndarray:
-    """A bit set for every ``run``.  It spares work only: runs that pass by chance are sorted out by later joins."""
+    """Two bits set for every ``run``.  It spares work only: runs that pass by chance are sorted out later."""
     size = SIEVE_BITS
     wanted = 8 * runs.count()
     while size < min(wanted, 16 * SIEVE_BITS):
         size *= 2
-    found = runs.groupBy(F.expr(f"shiftright(run, 6) & {size // 64 - 1}").alias("at")).agg(
+    probes = runs.select(F.explode(F.array("run", F.expr("run ^ shiftrightunsigned(run, 13)"))).alias("run"))
+    found = probes.groupBy(F.expr(f"shiftright(run, 6) & {size // 64 - 1}").alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, cast(run & 63 as int)))").alias("bits")).toArrow()
     bits = np.zeros(size // 64, np.uint64)
     bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
@@ -151,8 +155,14 @@ def sieve(runs: DataFrame) -> np.ndarray:
 
 
 def passes(bits: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    at = (runs >> np.uint64(6)) & np.uint64(len(bits) - 1)
-    return (bits[at] >> (runs & np.uint64(63))) & np.uint64(1) > 0
+    def is_set(probes: np.ndarray) -> np.ndarray:
+        at = (probes >> np.uint64(6)) & np.uint64(len(bits) - 1)
+        return (bits[at] >> (probes & np.uint64(63))) & np.uint64(1) > 0
+
+    found = is_set(runs)
+    likely = runs[found]
+    found[found] = is_set(likely ^ (likely >> np.uint64(13)))
+    return found
 
 
 def run_ends(tokens: np.ndarray, starts: np.ndarray, length: int, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,6 +229,34 @@ def run_counts(texts: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
             .filter(F.col("n") >= LEAST).mapInArrow(name, f"run bigint, {schema}"))
 
 
+def short_keys(runs: np.ndarray) -> np.ndarray:
+    """What is kept of a run's hash beside its slice: the next 48 bits, in the upper bits of a number."""
+    return (runs << np.uint64(SLICE_BITS)) >> np.uint64(ROW_BITS) << np.uint64(ROW_BITS)
+
+
+def sliced(runs: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Slices, and for each the runs to look up in it, every one with the row of the batch that it adds to."""
+    order = np.argsort(runs)
+    runs, rows = runs[order], rows[order]
+    slices, cuts = np.unique(runs >> np.uint64(64 - SLICE_BITS), return_index=True)
+    packed = (short_keys(runs) | rows.astype(np.uint64)).view(np.int64)
+    return slices.astype(np.int64), pa.ListArray.from_arrays(pa.array(np.append(cuts, len(runs)), pa.int32()), packed)
+
+
+def looked_up(wanted: pa.Table, weights: pa.Table) -> pa.Table:
+    """(__row and sums) of all ``wanted`` runs of one slice that have weights."""
+    lists = wanted["__wanted"].combine_chunks()
+    packed = lists.flatten().to_numpy().view(np.uint64)
+    rows = np.repeat(wanted["__row"].to_numpy(), lists.value_lengths().to_numpy()) + (packed & np.uint64((1 << ROW_BITS) - 1)).astype(np.int64)
+    keys = short_keys(weights["run"].to_numpy().view(np.uint64))
+    order = np.argsort(keys)
+    keys, packed = np.append(keys[order], np.uint64(1)), packed >> np.uint64(ROW_BITS) << np.uint64(ROW_BITS)  # no key is 1
+    at = np.searchsorted(keys[:-1], packed)
+    found = np.flatnonzero(keys[at] == packed)
+    at = order[at[found]]
+    return pa.table({"__row": rows[found], **{f"__{c}": weights[c].to_numpy()[at] for c in ("known", "base", "weight")}})
+
+
 def learnt(texts: DataFrame, words: DataFrame) -> tuple[DataFrame, int]:
     """(run, n, weight), and the words in the longest run: what each run adds to the log10 probability of a text, beside the plain word counts.
 
@@ -273,11 +311,13 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     rest = runs.filter((F.col("n") < last[0]) | ((F.col("n") == last[0]) & (F.col("run") > last[1])))
     values = np.column_stack([often[c].to_numpy() for c in ("known", "base", "weight")])
     sent = texts.sparkSession.sparkContext.broadcast(
-        (often["run"].to_numpy().view(np.uint64), values, sieve(runs.filter("known = 0"))))
+        (often["run"].to_numpy().view(np.uint64), values, sieve(runs)))
     texts = texts.withColumn("__row", F.monotonically_increasing_id())
     kept = [c for c in texts.columns if c != "text"]
+    scored = [*kept, "n_tokens", "__known", "__base", "__weight"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, with the sums of frequent runs, and rows with other runs to look up in one slice each."""
         keys, values, bits = sent.value
         held = Weights(keys, values)
         for rows, tokens, starts in token_batches(batches):
@@ -287,28 +327,35 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
                 whole = np.flatnonzero((place >= length - 1) & (passes(bits, tokens) if length > 1 else True))
                 at = held.find(tokens[whole])
                 sums[whole[at >= 0]] += held.values[at[at >= 0]]
-                ends.append(whole[at < 0])
+                rare = whole[at < 0]
+                ends.append(rare if length > 1 else rare[passes(bits, tokens[rare])])
                 others.append(tokens[ends[-1]])
                 tokens = longer(tokens)
-            ends, others = np.concatenate(ends), np.concatenate(others)
-            order = np.argsort(ends, kind="stable")
-            before = np.searchsorted(ends[order], starts)
+            row = np.searchsorted(starts, np.concatenate(ends), side="right") - 1
+            slices, wanted = sliced(np.concatenate(others), row)
+            first = rows["__row"][0].as_py()  # the rows of a batch are numbered one after the other
             sums = np.add.reduceat(sums, starts[:-1])
-            yield pa.record_batch(
-                [*(rows[c] for c in kept), pa.array(np.diff(starts)), *(pa.array(x) for x in sums.T.copy()),
-                 pa.ListArray.from_arrays(pa.array(before, pa.int32()), others[order].view(np.int64))],
-                [*kept, "n_tokens", "__known", "__base", "__weight", "__others"])
-
-    types = ", ".join(f"`{c}` {t}" for c, t in texts.select(kept).dtypes)
-    partly = written(texts.mapInArrow(run, f"{types}, n_tokens bigint, __known double, __base double, __weight double, "
-                                           "__others array<bigint>"), "partly-scored")
-    others = partly.select("__row", F.explode("__others").alias("run")).join(rest, "run").groupBy("__row").agg(
-        *(F.sum(c).alias(f"__more_{c}") for c in ("known", "base", "weight")))
-    known, base, weight = (F.col(f"__{c}") + F.coalesce(f"__more_{c}", F.lit(0)) for c in ("known", "base", "weight"))
-    base = base - (F.col("n_tokens") - known) * float(np.log10(total + distinct + 1))  # words never seen
-    return partly.join(others, "__row", "left").select(
+            own = pa.table({**{c: rows[c] for c in kept}, "n_tokens": np.diff(starts), "__known": sums[:, 0].copy(), "__base": sums[:, 1].copy(),
+                            "__weight": sums[:, 2].copy(), "__slice": rows["__row"].to_numpy() % (1 << SLICE_BITS)})
+            lookups = pa.table({"__row": np.full(len(slices), first), "__slice": slices, "__wanted": wanted})
+            yield from pa.concat_tables([own, lookups], promote_options="default").to_batches()
+
+    def complete(found: pa.Table, weights: pa.Table) -> pa.Table:
+        is_text = pc.is_valid(found["n_tokens"])
+        return pa.concat_tables([found.filter(is_text).select(scored), looked_up(found.filter(pc.invert(is_text)), weights)],
+                                promote_options="default").select(scored)
+
+    types = ", ".join(f"`{c}` {t}" for c, t in texts.select(kept).dtypes) + ", n_tokens bigint, __known double, __base double, __weight double"
+    rest = rest.select(F.expr(f"shiftrightunsigned(run, {64 - SLICE_BITS})").alias("__slice"), "run", F.col("known").cast("double"), "base", "weight")
+    sums = (texts.mapInArrow(run, f"{types}, __slice bigint, __wanted array<bigint>").groupBy("__slice")
+            .cogroup(rest.groupBy("__slice")).applyInArrow(complete, types).groupBy("__row")
+            .agg(*(F.first(c, ignorenulls=True).alias(c) for c in [*kept, "n_tokens"] if c != "__row"),
+                 *(F.sum(c).alias(c) for c in ("__known", "__base", "__weight"))))
+    known = F.col("__known")
+    base = F.col("__base") - (F.col("n_tokens") - known) * float(np.log10(total + distinct + 1))  # words never seen
+    return sums.select(
         *[c for c in kept if c != "__row"], "n_tokens", known.cast("bigint").alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"), (base + weight).alias("score"))
+        F.lit(total).cast("bigint").alias("train_tokens"), base.alias("base_score"), (base + F.col("__weight")).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from storeaudit.llm import suffix_tree
 from storeaudit.llm.suffix_tree import (DISCOUNT, EVIDENCE, LEAST, WORTH, frequent_marks, joined, marks, passes, score_texts, sieve,
-                                        word_hashes)
+                                        sliced, word_hashes)
 
 
 def plain_tree(texts: list[list[str]]):
@@ -79,3 +80,32 @@ def test_a_sieve_stays_selective_when_there_are_many_runs(spark):
     bits = sieve(spark.range(8_000_000).select(F.xxhash64("id").alias("run")))
     others = np.random.default_rng(5).integers(0, 2**63, 100_000, np.uint64)
     assert passes(bits, others).mean() < 0.15
+
+
+def test_few_rare_runs_pass_a_sieve_by_chance_and_none_is_lost(spark):
+    runs = spark.range(4_000_000).select(F.xxhash64("id").alias("run"))
+    bits = sieve(runs)
+    others = np.random.default_rng(6).integers(0, 2**63, 100_000, np.uint64)
+    assert passes(bits, others).mean() < 0.08
+    assert passes(bits, runs.limit(100_000).toPandas()["run"].to_numpy().view(np.uint64)).all()
+
+
+def test_scores_do_not_depend_on_how_many_runs_are_held_in_memory(spark, monkeypatch):
+    # made-up texts, some with words that learning never sees, one empty, one null, ids that repeat
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice(["red green blue", "dark leaf", f"w{draw.randrange(20)}"]) for _ in range(50)) for _ in range(80)]
+    docs = spark.createDataFrame([*((k // 2, t) for k, t in enumerate(texts)), (70, ""), (71, None), (72, "never seen red green")],
+                                 "doc_id bigint, text string").repartition(3)
+    columns = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+    held = sorted(map(tuple, score_texts(docs, docs["doc_id"] < 30).select(columns).collect()))
+    monkeypatch.setattr(suffix_tree, "HELD_RUNS", 3)
+    found = sorted(map(tuple, score_texts(docs, docs["doc_id"] < 30).select(columns).collect()))
+    assert len(found) == len(held) == 83
+    assert all(a == pytest.approx(b) for a, b in zip(found, held))
+
+
+def test_runs_to_look_up_take_eight_bytes_each_and_a_row_for_each_slice():
+    runs = np.random.default_rng(7).integers(0, 2**64, 200_000, np.uint64, endpoint=False)
+    slices, wanted = sliced(runs, np.arange(200_000) % 5000)
+    assert len(slices) == len(wanted) == 1024
+    assert len(wanted.flatten()) == 200_000 and wanted.nbytes < 8.1 * 200_000
